@@ -56,3 +56,13 @@ def revenue_columns(quantity: str = "Quantity", price: str = "UnitPrice") -> dic
 def py_floor_div(a: float, b: float) -> float:
     """Floor division of two doubles as Python does it (``1.0 // 0.1 == 9.0``)."""
     return a // b
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of doubles through ``decimal(38, 18)``: exact and independent of row order, returned as double.
+
+    Plain floating sums change in the last bits with partitioning, which can
+    reorder ties between campaigns that chose the same customers.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,18)")).cast("double")
