@@ -21,7 +21,7 @@ def finite_or_null(col: Column | str) -> Column:
 def numeric_or_null(col: Column | str) -> Column:
     """Any value read as a finite double: unparsable text, NaN and infinities give NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return finite_or_null(F.try_cast(c.cast("string"), "double"))
+    return finite_or_null(c.cast("string").try_cast("double"))
 
 
 def positive_price(col: Column | str) -> Column:

@@ -38,41 +38,62 @@ def running_total(df: DataFrame, order: Sequence[tuple[str, bool]], weight: str
 
     ``order`` must be a total order. Returns the frame and the grand total.
     """
+    result, totals = running_totals(df, order, {out: weight}, partitions)
+    return result, totals[out]
+
+
+def running_totals(df: DataFrame, order: Sequence[tuple[str, bool]], sums: dict[str, str | None],
+                   partitions: int | None = None) -> tuple[DataFrame, dict[str, float]]:
+    """Add one inclusive running sum per entry of ``sums`` (output name to weight column, or None to count).
+
+    NULL weights count as 0. Returns the frame and the grand totals.
+    """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = sort_columns(order)
     ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-    out_type = T.LongType() if weight is None or isinstance(df.schema[weight].dataType, T.IntegralType) \
-        else T.DoubleType()
-    schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType()),
-                                              T.StructField("_local", out_type)])
+    outs = list(sums)
+
+    def integral(w):
+        return w is None or isinstance(df.schema[w].dataType, T.IntegralType)
+
+    types = {o: (T.LongType() if integral(w) else T.DoubleType()) for o, w in sums.items()}
+    schema = T.StructType(df.schema.fields + [T.StructField("_part", T.IntegerType())]
+                          + [T.StructField(f"_local_{i}", types[o]) for i, o in enumerate(outs)])
 
     def local_sums(batches):
         part = TaskContext.get().partitionId()
-        carried = 0
+        carried = [0] * len(outs)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            step = pdf[weight].fillna(0).to_numpy() if weight else np.ones(len(pdf), dtype=np.int64)
-            sums = np.cumsum(step) + carried
-            carried = sums[-1]
-            yield pdf.assign(_part=np.int32(part), _local=pd.Series(sums, index=pdf.index))
+            extra = {"_part": np.int32(part)}
+            for i, o in enumerate(outs):
+                w = sums[o]
+                step = pdf[w].fillna(0).to_numpy() if w else np.ones(len(pdf), dtype=np.int64)
+                acc = np.cumsum(step) + carried[i]
+                carried[i] = acc[-1]
+                extra[f"_local_{i}"] = pd.Series(acc, index=pdf.index)
+            yield pdf.assign(**extra)
 
     local = ranged.mapInPandas(local_sums, schema)
-    contribution = F.count(F.lit(1)) if weight is None else F.sum(F.coalesce(F.col(weight), F.lit(0)))
-    totals = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(contribution.alias("_total")).collect()
-    offsets, acc = [], 0
-    for row in sorted(totals, key=lambda r: r["_part"]):
-        offsets.append((int(row["_part"]), acc))
-        acc += row["_total"]
-    offset_type = "long" if out_type == T.LongType() else "double"
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"_part int, _offset {offset_type}")
-    result = (
-        local.join(F.broadcast(offset_df), "_part", "left")
-        .withColumn(out, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
-        .drop("_part", "_local", "_offset")
-    )
-    return result, acc
+    contributions = [
+        (F.count(F.lit(1)) if sums[o] is None else F.sum(F.coalesce(F.col(sums[o]), F.lit(0)))).alias(f"_t{i}")
+        for i, o in enumerate(outs)]
+    part_totals = sorted(ranged.groupBy(F.spark_partition_id().alias("_part")).agg(*contributions).collect(),
+                         key=lambda r: r["_part"])
+    offsets, acc = [], [0] * len(outs)
+    for row in part_totals:
+        offsets.append((int(row["_part"]), *acc))
+        acc = [a + (row[f"_t{i}"] or 0) for i, a in enumerate(acc)]
+    off_schema = "_part int, " + ", ".join(
+        f"_off_{i} {'long' if types[o] == T.LongType() else 'double'}" for i, o in enumerate(outs))
+    offset_df = spark.createDataFrame(offsets or [(0, *([0] * len(outs)))], off_schema)
+    result = local.join(F.broadcast(offset_df), "_part", "left")
+    for i, o in enumerate(outs):
+        result = result.withColumn(o, F.col(f"_local_{i}") + F.coalesce(F.col(f"_off_{i}"), F.lit(0)))
+    drop = ["_part"] + [f"_local_{i}" for i in range(len(outs))] + [f"_off_{i}" for i in range(len(outs))]
+    return result.drop(*drop), {o: acc[i] for i, o in enumerate(outs)}
 
 
 def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -104,3 +125,32 @@ def top_k(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, rank_col: st
         return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*sort_columns(order))).cast("long"))
     numbered, _ = running_total(df, order, out=rank_col)
     return numbered.where(F.col(rank_col) <= k)
+
+
+def exact_median(long: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values when the count is even).
+
+    Each group's distinct values are ranked with their counts by a global
+    running total, and only the one or two rows holding the middle positions
+    are kept, so no group is ever gathered in one task. The group table (one
+    row per group) is small and broadcast.
+    """
+    counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked, _ = running_total(counts, [(group, True), (value, True)], weight="_n", out="_through")
+    sizes = counts.groupBy(group).agg(F.sum("_n").alias("_size"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    located = ranked.join(F.broadcast(sizes), group).withColumns({
+        "_hi": F.col("_through") - F.col("_start"),
+        "_lo": F.col("_through") - F.col("_start") - F.col("_n") + 1,
+    })
+    r1 = F.floor((F.col("_size") + 1) / 2)
+    r2 = F.floor(F.col("_size") / 2) + 1
+    holds1 = (F.col("_lo") <= r1) & (r1 <= F.col("_hi"))
+    holds2 = (F.col("_lo") <= r2) & (r2 <= F.col("_hi"))
+    return (
+        located.where(holds1 | holds2)
+        .groupBy(group)
+        .agg(F.max_by(value, holds1.cast("int")).alias("_v1"), F.max_by(value, holds2.cast("int")).alias("_v2"))
+        .select(group, ((F.col("_v1") + F.col("_v2")) / 2.0).alias(out))
+    )
