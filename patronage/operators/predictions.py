@@ -68,17 +68,32 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 
 
 def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str) -> None:
-    """Apply scored runs to the store: each cutoff takes the rows of its highest run.
-
-    A cutoff is rewritten only when the incoming run is at least as new as the
-    stored one, so replaying old runs, or the same runs again, changes nothing.
+    """Apply scored rows to the store: each cutoff keeps the rows of its highest run.
+
+    For each cutoff in ``scored``, a newer run than the stored one replaces
+    the partition, the same run adds its rows to it (a run may arrive in
+    pieces), and an older run changes nothing. Applying the same rows again
+    leaves the store as it was. Only the partitions of affected cutoffs are
+    rewritten (dynamic partition overwrite); the merged rows are staged first,
+    because a partition cannot be read and overwritten by one job.
     """
-    winners = winning_runs(scored)
+    incoming_runs = winning_runs(scored)
+    incoming = scored.join(incoming_runs, ["cutoff_date", "run_id"], "left_semi").select(*STORE_COLUMNS)
     if store_exists(spark, store_path):
-        stored = winning_runs(spark.read.parquet(store_path)).withColumnRenamed("run_id", "_stored_run")
-        winners = winners.join(stored, "cutoff_date", "left").where(
-            F.col("_stored_run").isNull() | (F.col("run_id") >= F.col("_stored_run"))).drop("_stored_run")
-    rows = scored.join(winners, ["cutoff_date", "run_id"], "left_semi").select(*STORE_COLUMNS)
+        store = read_store(spark, store_path)
+        stored_runs = winning_runs(store).withColumnRenamed("run_id", "_stored_run")
+        decision = incoming_runs.join(stored_runs, "cutoff_date", "left")
+        replace = decision.where(F.col("_stored_run").isNull() | (F.col("run_id") > F.col("_stored_run")))
+        extend = decision.where(F.col("run_id") == F.col("_stored_run"))
+        kept_new = incoming.join(replace.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi")
+        extended = incoming.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi") \
+            .unionByName(store.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi"))
+        merged = kept_new.unionByName(extended).dropDuplicates(["cutoff_date", "CustomerID"])
+        staging = store_path.rstrip("/") + "_staging"
+        merged.write.mode("overwrite").parquet(staging)
+        rows = spark.read.parquet(staging).select(*STORE_COLUMNS)
+    else:
+        rows = incoming.dropDuplicates(["cutoff_date", "CustomerID"])
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cutoff_date").parquet(store_path))
 

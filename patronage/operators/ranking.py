@@ -4,8 +4,11 @@ A window with no ``partitionBy`` moves every row into one task. Instead:
 
 1. ``repartitionByRange`` on a total order (ties broken by a unique key) so
    Spark samples the boundaries and even heavily tied scores spread out;
-2. a running sum inside each sorted partition (one pass, Arrow batches);
-3. the per-partition totals, one row per partition, give each partition's
+2. a running sum inside each sorted partition (one pass, Arrow batches),
+   with the partition's number stored in the rows;
+3. that result is checkpointed once: Spark draws new range boundaries for
+   every job, so the totals and the final join must read the same files;
+4. the per-partition totals, one row per partition, give each partition's
    offset, which is broadcast back.
 
 The result is exact whatever the boundaries are; they only affect balance.
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from patronage.session import workspace
+
 #: Top-k lists up to this length use Spark's distributed take-ordered; longer ones are numbered globally.
 TAKE_ORDERED_MAX = 100_000
 
@@ -76,12 +81,12 @@ def running_totals(df: DataFrame, order: Sequence[tuple[str, bool]], sums: dict[
                 extra[f"_local_{i}"] = pd.Series(acc, index=pdf.index)
             yield pdf.assign(**extra)
 
-    local = ranged.mapInPandas(local_sums, schema)
+    workspace(spark)  # makes sure a reliable checkpoint folder is set
+    local = ranged.mapInPandas(local_sums, schema).checkpoint(eager=True)
     contributions = [
         (F.count(F.lit(1)) if sums[o] is None else F.sum(F.coalesce(F.col(sums[o]), F.lit(0)))).alias(f"_t{i}")
         for i, o in enumerate(outs)]
-    part_totals = sorted(ranged.groupBy(F.spark_partition_id().alias("_part")).agg(*contributions).collect(),
-                         key=lambda r: r["_part"])
+    part_totals = sorted(local.groupBy("_part").agg(*contributions).collect(), key=lambda r: r["_part"])
     offsets, acc = [], [0] * len(outs)
     for row in part_totals:
         offsets.append((int(row["_part"]), *acc))

@@ -147,3 +147,13 @@ def export_target_lists(spark: SparkSession, data_dir: str, params: CampaignPara
     loss = exports.read_list_csv(spark, files["top_loss_csv"], "top_loss", exports.LOSS_FILE_COLUMNS)
     blended = exports.read_list_csv(spark, files["top_blended_csv"], "top_blended", exports.BLENDED_FILE_COLUMNS)
     return loss.unionByName(blended)
+
+
+def stream_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous store maintenance until the scoring rows are consumed, and return the store."""
+    from patronage.streaming.jobs import start_prediction_store
+    base = f"{workspace(spark)}/streams/prediction_store"
+    store_path = f"{base}/store"
+    query = start_prediction_store(spark, f"{data_dir}/score_snapshots.parquet", store_path, f"{base}/checkpoint")
+    query.awaitTermination()
+    return pred.read_store(spark, store_path)

@@ -84,3 +84,44 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     store(spark, raw.where(F.col("CustomerID").isNull()), "customer_lines")
     return store(spark, raw.where(F.col("CustomerID").isNotNull()), "customer_lines").select(*RAW_COLUMNS)
+
+
+# ---- spreadsheet exports ----------------------------------------------------------------------------------
+
+WORKBOOK_FACT_TABLE = "fact_workbook_transactions"
+WORKBOOK_QUARANTINE_TABLE = "rejected_workbooks"
+
+
+def _decoded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every delivered workbook once and store the result, so lines and quarantine share one pass."""
+    from patronage.sources.workbooks import decode_workbooks
+    files = spark.read.parquet(f"{data_dir}/workbooks.parquet")
+    decoded = store(spark, decode_workbooks(files), "workbook_lines_decoded")
+    from patronage.sources.workbooks import unreadable_files
+    store(spark, unreadable_files(decoded), WORKBOOK_QUARANTINE_TABLE)
+    return decoded
+
+
+def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of the first sheet of every readable workbook; unreadable files go to quarantine."""
+    from patronage.sources.workbooks import sheet_lines
+    return sheet_lines(_decoded_workbooks(spark, data_dir))
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the decoded workbook lines like the feed and replace the stored workbook fact table."""
+    from patronage.sources.workbooks import sheet_lines
+    lines = sheet_lines(_decoded_workbooks(spark, data_dir))
+    customers = lines.where(F.col("CustomerID").isNotNull()).withColumn("CustomerID", F.col("CustomerID").cast("long"))
+    fact = cleaning.flag_cancellations(cleaning.split_revenue(cleaning.filter_valid_lines(customers)))
+    return store(spark, fact, WORKBOOK_FACT_TABLE)
+
+
+def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous feed ingest until the feed is consumed, and return the fact table it appended to."""
+    from patronage.session import workspace
+    from patronage.streaming.jobs import start_feed_ingest
+    base = f"{workspace(spark)}/streams/feed_ingest"
+    query = start_feed_ingest(spark, f"{data_dir}/invoice_lines.parquet", f"{base}/fact", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/fact").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")

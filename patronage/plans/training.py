@@ -252,14 +252,20 @@ def _ranked_table(spark: SparkSession, rows: list[tuple], value: str) -> DataFra
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
+    return _feature_importance(spark, modeling_data(spark, data_dir))
+
+
+def _feature_importance(spark: SparkSession, data: ModelingData) -> DataFrame:
     gbt = models.classifier_stage(churn_boosted_model(spark, data))
     imp = gbt.featureImportances.toArray()
     return _ranked_table(spark, [(f, float(imp[i])) for i, f in enumerate(data.features)], "importance")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
+    return _logistic_coefficients(spark, modeling_data(spark, data_dir))
+
+
+def _logistic_coefficients(spark: SparkSession, data: ModelingData) -> DataFrame:
     lr = models.classifier_stage(churn_logistic_model(spark, data))
     coef = lr.coefficients.toArray()
     return _ranked_table(spark, [(f, float(coef[i])) for i, f in enumerate(data.features)], "coefficient")
@@ -267,7 +273,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores of every panel row with the backtest risk score, stored as the churn-only table."""
-    data = modeling_data(spark, data_dir)
+    return _score_churn_risk(spark, modeling_data(spark, data_dir))
+
+
+def _score_churn_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
     prep.sanitize_features(data.panel, data.features)  # fails on an absent feature column
     scored = models.score(churn_boosted_model(spark, data), data.panel, "gbt", "churn_prob",
                           [*KEY, "revenue_pred_window"])
@@ -287,7 +296,10 @@ def _explained(spark: SparkSession, data: ModelingData) -> tuple[DataFrame, Pipe
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = modeling_data(spark, data_dir)
+    return _shap_values(spark, modeling_data(spark, data_dir))
+
+
+def _shap_values(spark: SparkSession, data: ModelingData) -> DataFrame:
     values, _ = _explained(spark, data)
     return store(spark, values, "shap_values")
 
@@ -298,7 +310,10 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributions for the test row with the highest churn probability (ties by cutoff, then customer)."""
-    data = modeling_data(spark, data_dir)
+    return _explain_top_risk(spark, modeling_data(spark, data_dir))
+
+
+def _explain_top_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
     model = churn_boosted_model(spark, data)
     scores = models.score(model, data.test, "gbt", "churn_prob", KEY)
     top = scores.orderBy(F.col("churn_prob").desc(), "cutoff_date", "CustomerID").limit(1)
@@ -413,8 +428,8 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
         _model_metrics("churn_boosted", models.score(boosted, data.test, "gbt", "churn_prob", test_keep), "churn_prob"),
         _model_metrics("churn_calibrated", calibrated.transform(data.test, test_keep, "churn_prob"), "churn_prob"),
     ]
-    log.info("coefficients: %s", logistic_coefficients(spark, data_dir).collect())
-    log.info("importances: %s", feature_importance(spark, data_dir).collect())
+    log.info("coefficients: %s", _logistic_coefficients(spark, data).collect())
+    log.info("importances: %s", _feature_importance(spark, data).collect())
     test_scores = models.score(boosted, data.test, "gbt", "churn_prob", test_keep).withColumn(
         "risk_score", F.col("churn_prob") * F.col("revenue_pred_window"))
     log.info("revenue capture: %s", metrics.revenue_capture(
@@ -422,9 +437,9 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, targeted = metrics.retention_backtest(test_scores)
     store(spark, targeted, "retention_backtest_targets")
     log.info("retention backtest: %s", summary.collect())
-    shap_values(spark, data_dir)
-    store(spark, explain_top_risk(spark, data_dir), "explain_top_risk")
-    score_churn_risk(spark, data_dir)
+    _shap_values(spark, data)
+    store(spark, _explain_top_risk(spark, data), "explain_top_risk")
+    _score_churn_risk(spark, data)
     models.save_feature_list(spark, data.features, model_path(spark, "feature_list"))
     out = rows[0]
     for r in rows[1:]:
