@@ -8,8 +8,6 @@ a cutoff never replaces it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +59,17 @@ def winning_runs(scored: DataFrame) -> DataFrame:
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one ``cutoff_date=`` partition.
+
+    Dynamic partition overwrite leaves no ``_SUCCESS`` marker at the root, so
+    the partition folders are what show that a store was written.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    if not fs.exists(hadoop_path):
+        return False
+    return any(status.getPath().getName().startswith("cutoff_date=") for status in fs.listStatus(hadoop_path))
 
 
 def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str) -> None:

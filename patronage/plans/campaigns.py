@@ -154,6 +154,7 @@ def stream_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     from patronage.streaming.jobs import start_prediction_store
     base = f"{workspace(spark)}/streams/prediction_store"
     store_path = f"{base}/store"
-    query = start_prediction_store(spark, f"{data_dir}/score_snapshots.parquet", store_path, f"{base}/checkpoint")
+    query = start_prediction_store(spark, data_dir, store_path, f"{base}/checkpoint",
+                                   file_pattern="score_snapshots*.parquet")
     query.awaitTermination()
     return pred.read_store(spark, store_path)

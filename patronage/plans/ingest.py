@@ -122,6 +122,7 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     from patronage.session import workspace
     from patronage.streaming.jobs import start_feed_ingest
     base = f"{workspace(spark)}/streams/feed_ingest"
-    query = start_feed_ingest(spark, f"{data_dir}/invoice_lines.parquet", f"{base}/fact", f"{base}/checkpoint")
+    query = start_feed_ingest(spark, data_dir, f"{base}/fact", f"{base}/checkpoint",
+                              file_pattern="invoice_lines*.parquet")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/fact").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")

@@ -33,9 +33,10 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def start_feed_ingest(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
-                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Clean invoice-line files arriving under ``source`` and append them to ``fact_path``."""
-    reader = spark.readStream.schema(INVOICE_LINE_SCHEMA)
+                      files_per_batch: int | None = None, available_now: bool = True,
+                      file_pattern: str = "*.parquet") -> StreamingQuery:
+    """Clean invoice-line files arriving in the folder ``source`` and append them to ``fact_path``."""
+    reader = spark.readStream.schema(INVOICE_LINE_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source)
@@ -46,9 +47,10 @@ def start_feed_ingest(spark: SparkSession, source: str, fact_path: str, checkpoi
 
 
 def start_prediction_store(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Merge scoring rows arriving under ``source`` into the prediction store, batch by batch."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
+                           files_per_batch: int | None = None, available_now: bool = True,
+                           file_pattern: str = "*.parquet") -> StreamingQuery:
+    """Merge scoring rows arriving in the folder ``source`` into the prediction store, batch by batch."""
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     snapshots = reader.parquet(source)
