@@ -19,6 +19,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -172,8 +173,8 @@ def fit_calibrated(train: DataFrame, features: list[str], label: str, params: Bo
                    folds: int = 3) -> CalibratedChurnModel:
     """Three-fold Platt calibration of the boosted churn model."""
     with_folds = stratified_folds(train, label, folds, params.seed).persist()
-    fitted = []
-    for i in range(folds):
+
+    def fit_fold(i: int) -> tuple[PipelineModel, PipelineModel]:
         fit_rows = with_folds.where(F.col("fold") != i)
         held = with_folds.where(F.col("fold") == i)
         booster = fit_boosted_classifier(fit_rows, features, label, params, prefix=f"cal{i}")
@@ -184,7 +185,11 @@ def fit_calibrated(train: DataFrame, features: list[str], label: str, params: Bo
                                probabilityCol=f"sig{i}_probability", rawPredictionCol=f"sig{i}_raw",
                                featuresCol=f"sig{i}_features", predictionCol=f"sig{i}_prediction"),
         ]).fit(held_scores)
-        fitted.append((booster, sigmoid))
+        return booster, sigmoid
+
+    # the folds are independent; boosting runs one small job after another, so the folds' jobs share the cluster
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        fitted = list(pool.map(fit_fold, range(folds)))
     with_folds.unpersist()
     return CalibratedChurnModel(fitted)
 

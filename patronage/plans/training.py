@@ -9,6 +9,7 @@ workspace with a fingerprint of their inputs, so the jobs that share a model
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import json
 import logging
 from dataclasses import dataclass
@@ -235,8 +236,11 @@ def churn_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     data = modeling_data(spark, data_dir)
-    churn_boosted_model(spark, data)  # the raw model stays saved beside the calibrated one
-    return calibrated_model(spark, data).transform(data.panel, KEY)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        raw = pool.submit(churn_boosted_model, spark, data)  # the raw model stays saved beside the calibrated one
+        calibrated = pool.submit(calibrated_model, spark, data)
+        raw.result()
+        return calibrated.result().transform(data.panel, KEY)
 
 
 def revenue_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +338,13 @@ def _value_scores(churn: PipelineModel, spend: PipelineModel, revenue: PipelineM
     return out.withColumns(pred.value_columns()).select(*KEY, *pred.SCORE_COLUMNS, *pred.VALUE_COLUMNS)
 
 
+def _fit_value_models(spark: SparkSession, data: ModelingData):
+    """The churn, spend and revenue models, fitted concurrently: they are independent small jobs."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(fit, spark, data) for fit in (churn_boosted_model, spend_model, revenue_model)]
+        return tuple(f.result() for f in futures)
+
+
 def _save_model_set(spark: SparkSession, base: str, churn, spend, revenue, features: list[str]) -> None:
     churn.write().overwrite().save(f"{base}/churn")
     spend.write().overwrite().save(f"{base}/spend")
@@ -350,8 +361,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three models and the feature list, reload them and score the panel with the reloaded ones."""
     data = modeling_data(spark, data_dir)
     base = model_path(spark, "roundtrip")
-    _save_model_set(spark, base, churn_boosted_model(spark, data), spend_model(spark, data),
-                    revenue_model(spark, data), data.features)
+    _save_model_set(spark, base, *_fit_value_models(spark, data), data.features)
     churn, spend, revenue, features = _load_model_set(spark, base)
     prep.sanitize_features(data.panel, features)
     scored = _value_scores(churn, spend, revenue, data.panel)
@@ -372,7 +382,7 @@ def _store_scores(spark: SparkSession, scores: DataFrame, run_id: int) -> str:
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel, train and save the three models, score every cutoff, store, and report."""
     data = modeling_data(spark, data_dir)
-    churn, spend, revenue = churn_boosted_model(spark, data), spend_model(spark, data), revenue_model(spark, data)
+    churn, spend, revenue = _fit_value_models(spark, data)
     base = model_path(spark, "current")
     _save_model_set(spark, base, churn, spend, revenue, data.features)
     run_id = _run_id(data.fingerprint)
