@@ -21,6 +21,8 @@ code with a one-cutoff grid.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,11 +44,20 @@ LABEL_COLUMNS = ["revenue_pred_window", "churn_label"]
 PANEL_COLUMNS = KEY + FEATURE_COLUMNS + LABEL_COLUMNS
 
 
-def daily_activity(fact: DataFrame) -> DataFrame:
-    """Clean lines aggregated to (CustomerID, InvoiceNo, day); lines without a date are left out."""
+def daily_activity(fact: DataFrame, grid: CutoffGrid | None = None, params: WindowParams = WindowParams()) -> DataFrame:
+    """Clean lines aggregated to (CustomerID, InvoiceNo, day); lines without a date are left out.
+
+    With a grid, only lines inside some cutoff's windows are read: the bound
+    is a filter on the raw timestamp, so it reaches the Parquet scan.
+    """
+    lines = fact.where(F.col("InvoiceDate").isNotNull())
+    if grid is not None and grid.count > 0:
+        start = dt.datetime.combine(grid.first_cutoff - dt.timedelta(days=params.observation_days), dt.time())
+        end = dt.datetime.combine(grid.last_cutoff + dt.timedelta(days=params.horizon_days), dt.time())
+        lines = lines.where((F.col("InvoiceDate") >= F.lit(start).cast("timestamp_ntz"))
+                            & (F.col("InvoiceDate") < F.lit(end).cast("timestamp_ntz")))
     return (
-        fact.where(F.col("InvoiceDate").isNotNull())
-        .groupBy("CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
+        lines.groupBy("CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("gross_revenue").alias("gross"),
@@ -58,6 +69,17 @@ def daily_activity(fact: DataFrame) -> DataFrame:
     )
 
 
+def staged_daily_activity(fact: DataFrame, grid: CutoffGrid, params: WindowParams = WindowParams()) -> DataFrame:
+    """``daily_activity`` computed once and checkpointed to the session's checkpoint folder.
+
+    Features, active days and labels all read it; without the checkpoint each
+    would scan and shuffle the line table again, since each prunes it differently.
+    """
+    from patronage.session import workspace
+    workspace(fact.sparkSession)
+    return daily_activity(fact, grid, params).checkpoint(eager=True)
+
+
 def _fan_out(daily: DataFrame, grid: CutoffGrid, low_offset: int, high_offset: int) -> DataFrame:
     """Attach to each day every cutoff index ``i`` with ``low_offset < x - step*i <= high_offset``.
 
@@ -179,10 +201,10 @@ def build_panel(fact: DataFrame, grid: CutoffGrid, params: WindowParams = Window
     A customer has a row at a cutoff only with a clean line in its observation
     window; the label is a left join, so customers without future lines stay.
     """
-    daily = daily_activity(fact)
+    daily = staged_daily_activity(fact, grid, params)
     features = snapshot_features(daily, grid, params)
-    future = future_activity(daily, grid, params).drop("cutoff_date")
-    joined = features.join(future, ["cutoff_index", "CustomerID"], "left")
+    future = future_activity(daily, grid, params)
+    joined = features.join(future, ["cutoff_index", "cutoff_date", "CustomerID"], "left")
     return joined.withColumns(
         label_columns(F.col("future_line_count"), F.col("future_net_revenue"))
     ).select(*PANEL_COLUMNS)
@@ -190,14 +212,14 @@ def build_panel(fact: DataFrame, grid: CutoffGrid, params: WindowParams = Window
 
 def observed_future_activity(fact: DataFrame, grid: CutoffGrid, params: WindowParams = WindowParams()) -> DataFrame:
     """Future activity of every observed customer, with 0 lines and NULL revenue when there is none."""
-    daily = daily_activity(fact)
+    daily = staged_daily_activity(fact, grid, params)
     observed = (
         observation_days(daily, grid, params)
         .groupBy("cutoff_index", "cutoff_date", "CustomerID").agg(F.count(F.lit(1)).alias("_n"))
     )
-    future = future_activity(daily, grid, params).drop("cutoff_date")
+    future = future_activity(daily, grid, params)
     return (
-        observed.join(future, ["cutoff_index", "CustomerID"], "left")
+        observed.join(future, ["cutoff_index", "cutoff_date", "CustomerID"], "left")
         .select("cutoff_date", "CustomerID",
                 F.coalesce("future_line_count", F.lit(0)).cast("long").alias("future_line_count"),
                 "future_net_revenue")
