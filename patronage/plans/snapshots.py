@@ -16,7 +16,7 @@ from patronage.config import WindowParams
 from patronage.operators import features as feat
 from patronage.operators import windows as win
 from patronage.plans.ingest import load_fact
-from patronage.sources.store import store
+from patronage.sources.store import input_signature, read_if_current, store, store_with_signature
 
 PANEL_TABLE = "customer_model_data_rollup"
 
@@ -126,11 +126,19 @@ def rolling_dataset(spark: SparkSession, data_dir: str, params: WindowParams = W
     """Build and store the point-in-time panel; fails, storing nothing, when the grid is empty."""
     fact = load_fact(spark, data_dir)
     grid = panel_grid(fact, params)
-    return store(spark, feat.build_panel(fact, grid, params), PANEL_TABLE)
+    signature = f"{input_signature(spark, [f'{data_dir}/invoice_lines.parquet'])}-{params}"
+    return store_with_signature(spark, feat.build_panel(fact, grid, params), PANEL_TABLE, signature)
+
+
+def current_panel(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
+    """The stored panel when it was built from the same input files and windows; otherwise build it."""
+    signature = f"{input_signature(spark, [f'{data_dir}/invoice_lines.parquet'])}-{params}"
+    stored = read_if_current(spark, PANEL_TABLE, signature)
+    return stored if stored is not None else rolling_dataset(spark, data_dir, params)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
-    panel = rolling_dataset(spark, data_dir, params)
+    panel = current_panel(spark, data_dir, params)
     return panel.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("cutoff_date").alias("cutoff_count"),
@@ -139,7 +147,7 @@ def dataset_profile(spark: SparkSession, data_dir: str, params: WindowParams = W
 
 
 def cutoff_profile(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
-    panel = rolling_dataset(spark, data_dir, params)
+    panel = current_panel(spark, data_dir, params)
     return panel.groupBy("cutoff_date").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("churn_label").alias("churn_rate"),

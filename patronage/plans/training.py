@@ -29,7 +29,7 @@ from patronage.plans import snapshots
 from patronage.plans.campaigns import LATEST_VIEW, STORE_TABLE, run_decision_report
 from patronage.operators.targeting import rank_snapshot
 from patronage.session import model_path, table_path, workspace
-from patronage.sources.store import store
+from patronage.sources.store import input_signature, store
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +50,15 @@ class ModelingData:
 def modeling_data(spark: SparkSession, data_dir: str, windows: WindowParams = WindowParams(),
                   split: SplitParams = SplitParams()) -> ModelingData:
     """Build and store the panel, split its cutoffs in time and fix the feature list."""
-    panel = snapshots.rolling_dataset(spark, data_dir, windows)
+    panel = snapshots.current_panel(spark, data_dir, windows)
     split_df = prep.temporal_split(panel, split)
     rows = prep.with_split(panel, split_df)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     features = prep.select_model_features(panel, train)
-    summary = panel.agg(F.count(F.lit(1)), F.sum("revenue_pred_window"), F.max("cutoff_date")).first()
+    source = input_signature(spark, [f"{data_dir}/invoice_lines.parquet"])
     fingerprint = hashlib.sha256(json.dumps(
-        [data_dir, str(windows), str(split), features, [str(v) for v in summary]]).encode()).hexdigest()[:16]
+        [source, str(windows), str(split), features]).encode()).hexdigest()[:16]
     return ModelingData(panel, split_df, rows, train, test, features, fingerprint)
 
 
@@ -112,11 +112,11 @@ def sanitize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.temporal_split(snapshots.rolling_dataset(spark, data_dir))
+    return prep.temporal_split(snapshots.current_panel(spark, data_dir))
 
 
 def hurdle_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.hurdle_targets(snapshots.rolling_dataset(spark, data_dir))
+    return prep.hurdle_targets(snapshots.current_panel(spark, data_dir))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.correlated_features(snapshots.rolling_dataset(spark, data_dir), prep.MODEL_FEATURES)
+    return prep.correlated_features(snapshots.current_panel(spark, data_dir), prep.MODEL_FEATURES)
 
 
 # ---- stand-in scores for the evaluation operators -----------------------------------------------------------

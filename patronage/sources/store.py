@@ -28,3 +28,43 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
     path = table_path(spark, name)
     replace_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    It changes whenever an input file is added, replaced or removed, so a
+    stored result keyed by it is reused only for unchanged input.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def read_if_current(spark: SparkSession, name: str, signature: str) -> DataFrame | None:
+    """The stored table ``name`` when it was written for ``signature``, else None."""
+    path = table_path(spark, name)
+    try:
+        if spark.read.json(f"{path}_signature").first()["signature"] == signature:
+            return spark.read.parquet(path)
+    except Exception:  # nothing stored under that name yet
+        return None
+    return None
+
+
+def store_with_signature(spark: SparkSession, df: DataFrame, name: str, signature: str) -> DataFrame:
+    """Store ``df`` as ``name`` and record the input signature it was computed from."""
+    stored = store(spark, df, name)
+    spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite") \
+        .json(f"{table_path(spark, name)}_signature")
+    return stored
