@@ -8,10 +8,13 @@ a cutoff never replaces it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import finite_or_null
+from patronage.session import workspace
 
 SCORE_COLUMNS = ["churn_prob", "spend_prob", "pred_revenue_if_spend"]
 VALUE_COLUMNS = ["expected_revenue", "expected_clv", "expected_loss"]
@@ -94,13 +97,22 @@ def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str) -> None:
         extended = incoming.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi") \
             .unionByName(store.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi"))
         merged = kept_new.unionByName(extended).dropDuplicates(["cutoff_date", "CustomerID"])
-        staging = store_path.rstrip("/") + "_staging"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = f"{workspace(spark)}/staging/{uuid.uuid4().hex}"
+        merged.write.parquet(staging)
         rows = spark.read.parquet(staging).select(*STORE_COLUMNS)
     else:
+        staging = None
         rows = incoming.dropDuplicates(["cutoff_date", "CustomerID"])
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cutoff_date").parquet(store_path))
+    if staging:
+        _delete(spark, staging)  # made by this call, and no longer read once the store is written
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -76,7 +76,12 @@ def sanitize_features(panel: DataFrame, features: list[str], keep: list[str] | N
     if missing:
         raise MissingFeatureError(f"feature columns absent from the input: {missing}")
     keep = keep if keep is not None else ["cutoff_date", "CustomerID"]
-    return panel.select(*keep, *[numeric_or_null(f).alias(f) for f in features])
+    types = dict((f.name, f.dataType) for f in panel.schema.fields)
+
+    def as_number(f):
+        # numbers are cast directly; anything else is parsed, with unparsable values as NULL
+        return finite_or_null(f) if isinstance(types[f], T.NumericType) else numeric_or_null(f)
+    return panel.select(*keep, *[as_number(f).alias(f) for f in features])
 
 
 def hurdle_targets(panel: DataFrame) -> DataFrame:
