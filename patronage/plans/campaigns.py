@@ -158,3 +158,8 @@ def stream_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
                                    file_pattern="score_snapshots*.parquet")
     query.awaitTermination()
     return pred.read_store(spark, store_path)
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot's customers by churn-risk band and value band, with their expected value and loss."""
+    return tgt.customer_value_segments(_ranked(spark, data_dir))
