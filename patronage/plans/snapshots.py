@@ -154,3 +154,9 @@ def cutoff_profile(spark: SparkSession, data_dir: str, params: WindowParams = Wi
         F.avg((F.col("revenue_pred_window") > 0).cast("double")).alias("spend_rate"),
         F.sum("revenue_pred_window").alias("future_net_revenue"),
     )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers with a clean line in each later month."""
+    from patronage.operators.cohorts import cohort_retention as retention
+    return retention(load_fact(spark, data_dir))
