@@ -18,9 +18,11 @@ from patronage.operators import predictions as pred
 from patronage.operators import targeting as tgt
 from patronage.session import table_path, workspace
 from patronage.sources import exports
+from patronage.sources.store import input_signature, read_if_current, store_with_signature
 
 STORE_TABLE = "predictions_customer"
 LATEST_VIEW = "predictions_customer_latest"
+RANKED_TABLE = "ranked_latest_snapshot"
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +49,22 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.latest_predictions(spark, table_path(spark, STORE_TABLE), LATEST_VIEW)
 
 
+def _snapshot_signature(spark: SparkSession, data_dir: str) -> str:
+    return input_signature(spark, [f"{data_dir}/score_snapshots.parquet"])
+
+
 def prediction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.prediction_profile(write_prediction_store(spark, data_dir))
 
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = latest_predictions(spark, data_dir)
-    return tgt.rank_snapshot(snapshot).persist()
+    """The latest snapshot with its loss and value ranks, stored and reused while the scoring input is unchanged."""
+    signature = _snapshot_signature(spark, data_dir)
+    ranked = read_if_current(spark, RANKED_TABLE, signature)
+    if ranked is None:
+        ranked = store_with_signature(spark, tgt.rank_snapshot(latest_predictions(spark, data_dir)),
+                                      RANKED_TABLE, signature)
+    return ranked
 
 
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +73,7 @@ def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_targets(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams()) -> DataFrame:
     params.validate()
-    return tgt.budget_targets(latest_predictions(spark, data_dir), params)
+    return tgt.budget_targets(_ranked(spark, data_dir), params)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str, params: CampaignParams = CampaignParams()) -> DataFrame:

@@ -26,7 +26,7 @@ from patronage.operators import metrics, models, preparation as prep
 from patronage.operators import predictions as pred
 from patronage.operators.features import KEY
 from patronage.plans import snapshots
-from patronage.plans.campaigns import LATEST_VIEW, STORE_TABLE, run_decision_report
+from patronage.plans.campaigns import run_decision_report
 from patronage.operators.targeting import rank_snapshot
 from patronage.session import model_path, table_path, workspace
 from patronage.sources.store import input_signature, store
@@ -34,6 +34,8 @@ from patronage.sources.store import input_signature, store
 log = logging.getLogger(__name__)
 
 CHURN_SCORES_TABLE = "predictions_churn"
+MODEL_STORE_TABLE = "predictions_customer_model"
+MODEL_LATEST_VIEW = "predictions_customer_model_latest"
 
 
 @dataclass
@@ -374,7 +376,8 @@ def _run_id(fingerprint: str) -> int:
 
 
 def _store_scores(spark: SparkSession, scores: DataFrame, run_id: int) -> str:
-    path = table_path(spark, STORE_TABLE)
+    """Apply this run's scores to the model prediction store, kept apart from the store of delivered runs."""
+    path = table_path(spark, MODEL_STORE_TABLE)
     pred.apply_runs(spark, scores.withColumn("run_id", F.lit(run_id).cast("long")), path)
     return path
 
@@ -390,7 +393,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = store(spark, _value_scores(churn, spend, revenue, data.panel), "train_and_score_scores")
     path = _store_scores(spark, scores, run_id)
     last_cutoff = data.split.agg(F.max("cutoff_date")).first()[0]
-    latest = pred.latest_predictions(spark, path, LATEST_VIEW, cutoff=last_cutoff)
+    latest = pred.latest_predictions(spark, path, MODEL_LATEST_VIEW, cutoff=last_cutoff)
     run_decision_report(spark, rank_snapshot(latest).persist(), f"{workspace(spark)}/reports")
     return scores
 
@@ -460,7 +463,9 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and evaluate the spend classifier and the revenue-if-spend regressor; save both."""
     data = modeling_data(spark, data_dir)
-    spend, revenue = spend_model(spark, data), revenue_model(spark, data)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        spend_future, revenue_future = pool.submit(spend_model, spark, data), pool.submit(revenue_model, spark, data)
+        spend, revenue = spend_future.result(), revenue_future.result()
     base = model_path(spark, "revenue_models")
     spend.write().overwrite().save(f"{base}/spend")
     revenue.write().overwrite().save(f"{base}/revenue")
