@@ -57,7 +57,7 @@ def slice_window(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def _latest_features(spark: SparkSession, data_dir: str, params: WindowParams) -> DataFrame:
     fact, grid = _latest(spark, data_dir, params)
-    return feat.snapshot_features(feat.daily_activity(fact, grid, params), grid, params)
+    return feat.snapshot_features(feat.staged_daily_activity(fact, grid, params), grid, params)
 
 
 def customer_features(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
