@@ -293,10 +293,12 @@ def _score_churn_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
 
 # ---- explanation ------------------------------------------------------------------------------------------
 
-def _explained(spark: SparkSession, data: ModelingData) -> tuple[DataFrame, PipelineModel]:
+def _explained(spark: SparkSession, data: ModelingData, only: DataFrame | None = None) -> tuple[DataFrame, PipelineModel]:
+    """SHAP values of the test rows (or of the test rows whose key is in ``only``)."""
     model = churn_boosted_model(spark, data)
     ensemble = shap.read_ensemble(spark, models.classifier_stage(model), f"{model_path(spark, 'churn_boosted')}/trees")
-    prepared = model.stages[0].transform(prep.sanitize_features(data.test, data.features))
+    rows = data.test if only is None else data.test.join(only.select(*KEY), KEY, "left_semi")
+    prepared = model.stages[0].transform(prep.sanitize_features(rows, data.features))
     inputs = [f"gbt_x{i}" for i in range(len(data.features))]
     return shap.shap_values(prepared, ensemble, data.features, inputs), model
 
@@ -322,10 +324,11 @@ def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def _explain_top_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
     model = churn_boosted_model(spark, data)
     scores = models.score(model, data.test, "gbt", "churn_prob", KEY)
-    top = scores.orderBy(F.col("churn_prob").desc(), "cutoff_date", "CustomerID").limit(1)
-    values, _ = _explained(spark, data)
-    chosen = values.join(top, KEY, "left_semi")
-    return chosen.join(top, KEY).select(*KEY, "churn_prob", "feature", "feature_value", "contribution", "base_value")
+    top = spark.createDataFrame(
+        scores.orderBy(F.col("churn_prob").desc(), "cutoff_date", "CustomerID").limit(1).collect(),
+        scores.schema)  # one row
+    values, _ = _explained(spark, data, only=top)
+    return values.join(top, KEY).select(*KEY, "churn_prob", "feature", "feature_value", "contribution", "base_value")
 
 
 # ---- scoring, saving and the whole run --------------------------------------------------------------------
