@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: Declared schema of the invoice-line feed. Columns are the data contract.
+#: Declared schema of the invoice-line feed; later jobs rely on these names and types.
 INVOICE_LINE_SCHEMA = T.StructType([
     T.StructField("InvoiceNo", T.StringType()),
     T.StructField("StockCode", T.StringType()),

@@ -87,7 +87,7 @@ def decoded(spark):
     files = [("landing/a.xlsx", make_xlsx(FILE_A, notes_sheet=True)),
              ("landing/b.xlsx", make_xlsx(FILE_B)),
              ("landing/b-again.xlsx", make_xlsx(FILE_B)),
-             ("landing/broken.xlsx", make_xlsx(FILE_B)[:200])]
+             ("landing/broken.xlsx", make_xlsx(FILE_B)[:200])]  # cut short on purpose: a made-up truncated file
     df = spark.createDataFrame(files, "path string, content binary")
     return workbooks.decode_workbooks(df).persist()
 
