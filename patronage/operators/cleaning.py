@@ -8,7 +8,7 @@ are kept, one row per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import (
@@ -49,14 +49,30 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return flag_cancellations(split_revenue(filter_valid_lines(identify_customers(lines))))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line that cleaning drops, with the first rule it fails as ``reject_reason``."""
-    reason = (
+def reject_reason() -> Column:
+    """The first cleaning rule a line fails, or NULL for a line that cleaning keeps."""
+    return (
         F.when(F.col("CustomerID").isNull(), F.lit("no_customer"))
         .when(~nonzero_quantity("Quantity"), F.lit("bad_quantity"))
         .when(~positive_price("UnitPrice"), F.lit("bad_price"))
     )
-    return lines.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every line that cleaning drops, with the first rule it fails as ``reject_reason``."""
+    return lines.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
+
+
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its destination: ``_table`` is "fact" (with revenue columns) or "rejected" (with a reason).
+
+    Writing this once, partitioned by ``_table``, stores the fact table and its
+    quarantine from a single scan of the feed.
+    """
+    tagged = lines.withColumn("reject_reason", reject_reason())
+    kept = F.col("reject_reason").isNull()
+    return flag_cancellations(split_revenue(tagged)).withColumns(
+        {"_table": F.when(kept, F.lit("fact")).otherwise(F.lit("rejected"))})
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from patronage.operators import cleaning
 from patronage.session import table_path
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
-from patronage.sources import store as stored_tables
 from patronage.sources.store import store
 
 log = logging.getLogger(__name__)
 
-FACT_TABLE = "fact_transactions"
+INGEST_TABLE = "transactions"
 QUARANTINE_TABLE = "rejected_transactions"
 
 
@@ -30,14 +29,25 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the feed, replace the stored fact table and its quarantine, and return the fact table."""
-    raw = raw_lines(spark, data_dir)
-    fact = store(spark, cleaning.clean_transactions(raw), FACT_TABLE)
-    stored_tables.replace_table(cleaning.rejected_lines(raw), table_path(spark, QUARANTINE_TABLE))
+    """Clean the feed, replace the stored fact table and its quarantine, and return the fact table.
+
+    One scan of the feed writes both: ``<ingest>/_table=fact`` holds the clean
+    lines and ``<ingest>/_table=rejected`` beside it the dropped lines with
+    their reason.
+    """
+    base = table_path(spark, INGEST_TABLE)
+    cleaning.sorted_lines(raw_lines(spark, data_dir)).write.mode("overwrite").partitionBy("_table").parquet(base)
+    fact_columns = [*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled"]
+    fact = spark.read.parquet(f"{base}/_table=fact").select(*fact_columns)
     log.info("fact table holds %d clean lines", fact.count())
     return fact
 
 
+def stored_quarantine(spark: SparkSession) -> DataFrame:
+    """The lines the last feed ingest rejected, with their reason."""
+    return spark.read.parquet(f"{table_path(spark, INGEST_TABLE)}/_table=rejected").select(*RAW_COLUMNS, "reject_reason")
+
+
 def identify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.identify_customers(raw_lines(spark, data_dir))
 

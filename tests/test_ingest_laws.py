@@ -63,3 +63,13 @@ def test_duplicate_groups_count_every_copy(odd_lines):
     total = odd_lines.count()
     singles = odd_lines.groupBy(*keys).count().where("count = 1").count()
     assert dups.agg(F.sum("copies")).first()[0] + singles == total
+
+
+def test_stored_fact_and_quarantine_make_up_the_feed(spark, odd_lines):
+    from patronage.plans import ingest
+    odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    fact = ingest.ingest_transactions(spark, odd_dir).select(*RAW_COLUMNS)
+    quarantine = ingest.stored_quarantine(spark).select(*RAW_COLUMNS)
+    assert _multiset(fact.unionByName(quarantine), RAW_COLUMNS) == _multiset(odd_lines, RAW_COLUMNS)
+    again = ingest.ingest_transactions(spark, odd_dir).select(*RAW_COLUMNS)  # rerun replaces, adds nothing
+    assert _multiset(again, RAW_COLUMNS) == _multiset(fact, RAW_COLUMNS)
