@@ -8,6 +8,7 @@ store, rank it once and choose contact lists under a budget and capacity.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,7 +164,8 @@ def export_target_lists(spark: SparkSession, data_dir: str, params: CampaignPara
 def stream_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous store maintenance until the scoring rows are consumed, and return the store."""
     from patronage.streaming.jobs import start_prediction_store
-    base = f"{workspace(spark)}/streams/prediction_store"
+    # one checkpoint and store per source folder: a checkpoint records the files of its own source only
+    base = f"{workspace(spark)}/streams/prediction_store/{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
     store_path = f"{base}/store"
     query = start_prediction_store(spark, data_dir, store_path, f"{base}/checkpoint",
                                    file_pattern="score_snapshots*.parquet")

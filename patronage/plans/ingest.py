@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +132,8 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous feed ingest until the feed is consumed, and return the fact table it appended to."""
     from patronage.session import workspace
     from patronage.streaming.jobs import start_feed_ingest
-    base = f"{workspace(spark)}/streams/feed_ingest"
+    # one checkpoint and output per source folder: a checkpoint records the files of its own source only
+    base = f"{workspace(spark)}/streams/feed_ingest/{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
     query = start_feed_ingest(spark, data_dir, f"{base}/fact", f"{base}/checkpoint",
                               file_pattern="invoice_lines*.parquet")
     query.awaitTermination()
