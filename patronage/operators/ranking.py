@@ -32,6 +32,24 @@ from patronage.session import workspace
 TAKE_ORDERED_MAX = 100_000
 
 
+#: Bytes per range partition aimed at when the planner's size estimate sets the partition count.
+BYTES_PER_RANGE_PARTITION = 128 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: its estimated size over 128 MB, at least 1, at most the shuffle setting.
+
+    The estimate is the optimizer's, so it costs no job; small inputs get few
+    partitions instead of one task per shuffle partition.
+    """
+    ceiling = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: use the shuffle setting
+        return ceiling
+    return max(1, min(ceiling, -(-size // BYTES_PER_RANGE_PARTITION)))
+
+
 def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
     """Sort expressions for ``(column, ascending)`` pairs, NULLs last either way."""
     return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
@@ -54,7 +72,7 @@ def running_totals(df: DataFrame, order: Sequence[tuple[str, bool]], sums: dict[
     NULL weights count as 0. Returns the frame and the grand totals.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or range_partitions(df)
     keys = sort_columns(order)
     ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     outs = list(sums)
