@@ -74,3 +74,14 @@ def test_stored_fact_and_quarantine_make_up_the_feed(spark, odd_lines):
     first = _multiset(fact, RAW_COLUMNS)
     again = ingest.ingest_transactions(spark, odd_dir).select(*RAW_COLUMNS)  # rerun replaces, adds nothing
     assert _multiset(again, RAW_COLUMNS) == first
+
+
+def test_cohort_retention_laws(spark):
+    from patronage.plans import snapshots
+    odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = snapshots.cohort_retention(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        assert 0 < r["retention"] <= 1 and r["months_since"] >= 0
+        if r["months_since"] == 0:
+            assert r["active_customers"] == r["cohort_customers"]
