@@ -96,6 +96,17 @@ def medians_of(rows: DataFrame, features: list[str]) -> dict:
     return {r["feature"]: r["median"] for r in prep.impute_medians(rows, features).collect()}
 
 
+_TRAINING_SCALES: dict[str, tuple[dict, dict, dict]] = {}
+
+
+def training_scales(data: ModelingData) -> tuple[dict, dict, dict]:
+    """Medians, means and scales of the training rows, shared by both logistic models (they ignore the label)."""
+    if data.fingerprint not in _TRAINING_SCALES:
+        medians = medians_of(data.train, data.features)
+        _TRAINING_SCALES[data.fingerprint] = (medians, *scales_of(data.train, medians))
+    return _TRAINING_SCALES[data.fingerprint]
+
+
 def scales_of(rows: DataFrame, medians: dict) -> tuple[dict, dict]:
     table = prep.standardize(rows, medians).collect()
     return {r["feature"]: r["mean"] for r in table}, {r["feature"]: r["scale"] for r in table}
@@ -179,8 +190,7 @@ def retention_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_logistic_model(spark: SparkSession, data: ModelingData, params: ModelParams = ModelParams()) -> PipelineModel:
     def fit():
-        medians = medians_of(data.train, data.features)
-        means, scales = scales_of(data.train, medians)
+        medians, means, scales = training_scales(data)
         return models.fit_logistic(data.train, data.features, "churn_label", medians, means, scales,
                                    params.logistic_c, prefix="lr")
     return _pipeline_cached(spark, "churn_logistic", data.fingerprint, fit)
@@ -189,8 +199,7 @@ def churn_logistic_model(spark: SparkSession, data: ModelingData, params: ModelP
 def spend_model(spark: SparkSession, data: ModelingData, params: ModelParams = ModelParams()) -> PipelineModel:
     def fit():
         train = data.train.withColumn("spend_label", (F.col("revenue_pred_window") > 0).cast("int"))
-        medians = medians_of(train, data.features)
-        means, scales = scales_of(train, medians)
+        medians, means, scales = training_scales(data)
         return models.fit_logistic(train, data.features, "spend_label", medians, means, scales,
                                    params.logistic_c, prefix="spend")
     return _pipeline_cached(spark, "spend_classifier", data.fingerprint, fit)
