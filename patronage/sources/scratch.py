@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.session import workspace
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A path on shared storage that nothing uses yet; what is written there goes at the end of the program."""
+    path = f"{workspace(spark)}/scratch/{uuid.uuid4().hex}"
+    atexit.register(_delete, spark, path)
+    return path
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """``df`` computed once, written as Parquet to a new shared folder and read back.
 
@@ -18,9 +25,8 @@ def scratch_table(df: DataFrame) -> DataFrame:
     new at every call and is deleted at the end of the program that made it,
     because results may read it until then.
     """
-    path = f"{workspace(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
-    atexit.register(_delete, df.sparkSession, path)
-    df.write.parquet(path)
+    path = scratch_folder(df.sparkSession)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
