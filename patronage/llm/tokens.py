@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -14,6 +15,9 @@ REMEMBERED_WORDS = 3 << 19
 #: Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 64
 
+#: Characters split into words at a time.
+CHARACTERS_AT_ONCE = 4_000_000
+
 #: Punctuation that may close a word.
 CLOSING = ".,;:!?%*&$#|<>()"
 
@@ -23,6 +27,18 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def runs_up_to(sizes: Sequence[int], most: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to at most ``most``; a larger item is a slice of its own."""
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        if total + size > most and i > start:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE whose split pattern attaches one space to the word after it.
 
@@ -41,6 +57,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
+        return [ids for part in runs_up_to([len(t) for t in texts], CHARACTERS_AT_ONCE) for ids in self._encode(texts[part])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         pieces = [text.split(" ") for text in texts]
