@@ -2,14 +2,15 @@
 
 Every document keeps the ``SKETCH_SIZE`` smallest hashes of its shingles. Equal
 sets of shingles are joined first, whatever their number, and one document
-stands for each. Then an inverted list leads from every retained hash, and
-from every two neighbouring ones, to the documents that retain them.
+stands for each. An inverted list leads from every retained hash to the
+documents that retain it; each document looks into the lists of its smallest
+hashes that others retain as well.
 
 A list can be as long as the corpus, so its members are not paired with each
 other. Each is compared with two pivots of the list: the most central document,
-whose retained hashes are the most widely shared, and one drawn anew for every
-list. Near copies of one original meet it as the central pivot; documents that
-share a common passage also meet in the lists of their own words. The sketch of
+whose retained hashes are the most widely shared, and one drawn by hash. Near
+copies of one original meet it as the central pivot; documents that share a
+common passage also meet in the lists of their own words. The sketch of
 a pair's union estimates its similarity, and the full sets decide.
 """
 
@@ -20,17 +21,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from patronage.llm.components import connected_components
-from patronage.llm.shingles import shingle_sets
+from patronage.llm.shingles import BYTES_AT_ONCE, shingle_sets
+from patronage.llm.tokens import runs_up_to
 from patronage.sources.scratch import scratch_table
 
 SIMILARITY_PERCENT = 75
 SKETCH_SIZE = 64
 
+#: Inverted lists that a document looks into. Two documents at the limit share three in four of their hashes.
+LISTS = 24
+
+#: Up to so many ids (16 bytes each) are sent to every executor to pick out texts; more are joined by shuffle.
+BROADCAST_IDS = 2_000_000
+
 #: A pair goes on to the full comparison if its estimate is at most this far below the limit (over 5 standard errors).
 ESTIMATE_SLACK = 0.3
 
@@ -44,7 +53,7 @@ def sketches(documents: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array([s[:size].view("i8") for s in sets], pa.list_(pa.int64()))],
+                 pa.array([(s[:size] >> np.uint64(1)).view("i8") for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "sketch"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -55,24 +64,22 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of ``node`` and a pivot of one of its inverted lists."""
     retained = nodes.select("node", F.explode("sketch").alias("value"))
     lists = retained.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = scratch_table(retained.join(lists, "value"))
-    central = shared.groupBy("node").agg(F.sum(F.log("members")).alias("centrality"))
-    along = Window.partitionBy("node").orderBy("value")  # at most one sketch
-    entries = shared.select("node", "value", F.lag("value").over(along).alias("previous"))
-    keys = entries.select("node", F.explode(F.array(
-        F.xxhash64("value"), F.when(F.col("previous").isNotNull(), F.xxhash64("previous", "value")))).alias("key"))
-    keyed = keys.where("key IS NOT NULL").join(central, "node")
-    pivots = keyed.groupBy("key").agg(
-        F.max_by("node", F.struct("centrality", -F.col("node"))).alias("most_central"),
-        F.min_by("node", F.xxhash64("node", "key")).alias("drawn"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = keyed.select("key", "node").join(pivots, "key") \
-        .select("node", F.explode(F.array("most_central", "drawn")).alias("pivot")).where("node <> pivot")
+    widely = F.sum((1000 * F.log("members")).cast("long"))
+    shared = scratch_table(retained.join(lists, "value").groupBy("node").agg(
+        widely.alias("centrality"), F.slice(F.sort_array(F.collect_list("value")), 1, LISTS).alias("values")))
+    entries = shared.select("node", (F.shiftleft("centrality", 32) + F.pmod(F.hash("node"), F.lit(1 << 31))).alias("centrality"),
+                            F.explode("values").alias("value"))
+    pivots = entries.groupBy("value").agg(F.max_by("node", "centrality").alias("most_central"),
+                                          F.min_by("node", F.xxhash64("node", F.col("value") % 2)).alias("drawn"))
+    met = entries.select("node", "value").join(pivots, "value") \
+        .select("node", F.explode(F.array_distinct(F.array("most_central", "drawn"))).alias("pivot")).where("node <> pivot")
     return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
 def promising(pairs: DataFrame, nodes: DataFrame, percent: int, size: int = SKETCH_SIZE) -> DataFrame:
     """The pairs whose similarity, estimated on the sketch of their union, comes near the limit."""
-    sides = [nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"]
+    short = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
+    sides = [nodes.select(F.col("node").alias(s), short.alias(f"sketch_{s}")) for s in "ab"]
     sketched = pairs.join(sides[0], "a").join(sides[1], "b").withColumn(
         "union", F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, size))
     both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), "union"))
@@ -80,27 +87,26 @@ def promising(pairs: DataFrame, nodes: DataFrame, percent: int, size: int = SKET
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` percent of their union."""
+    """The pairs whose full shingle sets share at least ``percent`` percent of their union.
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+    Texts travel instead of their sets, which are larger.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8")
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+            sizes = pc.add(pc.binary_length(batch.column("text_a")), pc.binary_length(batch.column("text_b"))).to_pylist()
+            for part in runs_up_to(sizes, BYTES_AT_ONCE):
+                for a, b in zip(*(shingle_sets(batch.column(c)[part].to_pylist()) for c in ("text_a", "text_b"))):
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch_table(documents.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi")
-                         .mapInArrow(full_sets, "node long, shingles binary"))
-    sides = [sets.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"]
+    involved = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
+    texts = scratch_table(documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(involved, "node", "left_semi"))
+    sides = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(similar, "a long, b long")
 
 

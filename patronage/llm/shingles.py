@@ -18,7 +18,7 @@ _SPACE[[32, *range(9, 14)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Every bit of the result depends on every bit of ``x``."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -39,7 +39,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     within = places - begins[nth]
     powers = np.cumprod(np.full(within.max() + 1, _BASE))
     first = np.flatnonzero(within == 0)
-    return _mixed(np.add.reduceat(_mixed(_LOWER[data[places]] + np.uint64(1)) * powers[within], first)), counts
+    return mixed(np.add.reduceat(mixed(_LOWER[data[places]] + np.uint64(1)) * powers[within], first)), counts
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -55,7 +55,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         padded = np.concatenate([hashes, np.zeros(SHINGLE_WORDS - 1, "u8")])
         shingles = np.zeros(len(hashes), "u8")
         for k in range(SHINGLE_WORDS):
-            shingles = _mixed(shingles * _BASE + padded[k:k + len(hashes)])
+            shingles = mixed(shingles * _BASE + padded[k:k + len(hashes)])
         start = 0
         for n in counts.tolist():
             if n >= SHINGLE_WORDS:
@@ -63,7 +63,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
             else:
                 whole = np.full(min(n, 1), n, "u8")
                 for h in hashes[start:start + n]:
-                    whole = _mixed(whole * _BASE + h)
+                    whole = mixed(whole * _BASE + h)
                 sets.append(whole)
             start += n
     return sets

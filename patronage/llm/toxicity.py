@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.llm.shingles import _mixed as mixed
+from patronage.llm.shingles import mixed
 from patronage.llm.tokens import runs_up_to
 from patronage.sources.scratch import scratch_table
 
