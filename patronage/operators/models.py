@@ -33,7 +33,7 @@ from patronage.config import BoostingParams
 from patronage.operators.ranking import running_total
 
 #: Stand-in for a missing feature value in tree models; below every real feature value.
-MISSING_SENTINEL = -1.0e9
+MISSING_SENTINEL = -1.0e300
 
 
 def _finite_sql(f: str) -> str:

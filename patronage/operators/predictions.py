@@ -8,17 +8,16 @@ a cutoff never replaces it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.columns import finite_or_null
-from patronage.session import workspace
+from patronage.sources.scratch import scratch_table
+from patronage.sources.store import exists
 
 SCORE_COLUMNS = ["churn_prob", "spend_prob", "pred_revenue_if_spend"]
 VALUE_COLUMNS = ["expected_revenue", "expected_clv", "expected_loss"]
 STORE_COLUMNS = ["run_id", "cutoff_date", "CustomerID", *SCORE_COLUMNS, *VALUE_COLUMNS]
+STORE_SCHEMA = "run_id long, cutoff_date date, CustomerID long, " + ", ".join(f"{c} double" for c in [*SCORE_COLUMNS, *VALUE_COLUMNS])
 
 
 def value_columns(churn: str = "churn_prob", spend: str = "spend_prob", revenue: str = "pred_revenue_if_spend") -> dict:
@@ -36,7 +35,7 @@ def score_customer_value(snapshots: DataFrame) -> DataFrame:
     keys = ["run_id", "cutoff_date", "CustomerID"]
     return (
         snapshots.dropDuplicates(keys)
-        .select(*keys, *[finite_or_null(c).alias(c) for c in SCORE_COLUMNS])
+        .select(*keys, *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in SCORE_COLUMNS])
         .withColumns(value_columns())
         .select(*STORE_COLUMNS)
     )
@@ -61,62 +60,41 @@ def winning_runs(scored: DataFrame) -> DataFrame:
     return scored.groupBy("cutoff_date").agg(F.max("run_id").alias("run_id"))
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one ``cutoff_date=`` partition.
-
-    Dynamic partition overwrite leaves no ``_SUCCESS`` marker at the root, so
-    the partition folders are what show that a store was written.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    return any(status.getPath().getName().startswith("cutoff_date=") for status in fs.listStatus(hadoop_path))
+def _contents(scored: DataFrame) -> DataFrame:
+    """Per cutoff its run and a checksum of its rows."""
+    row = F.xxhash64(*STORE_COLUMNS).cast("decimal(38,0)")
+    return scored.groupBy("cutoff_date").agg(F.max("run_id").alias("run_id"), F.count(F.lit(1)).alias("n"), F.sum(row).alias("checksum"))
 
 
-def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str) -> None:
+def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str, in_pieces: bool = False) -> None:
     """Apply scored rows to the store: each cutoff keeps the rows of its highest run.
 
-    For each cutoff in ``scored``, a newer run than the stored one replaces
-    the partition, the same run adds its rows to it (a run may arrive in
-    pieces), and an older run changes nothing. Applying the same rows again
-    leaves the store as it was. Only the partitions of affected cutoffs are
-    rewritten (dynamic partition overwrite); the merged rows are staged first,
-    because a partition cannot be read and overwritten by one job.
+    For each cutoff in ``scored``, a newer or the same run replaces the
+    partition, and an older run changes nothing. With ``in_pieces`` the rows of
+    one run may arrive in several calls: the same run then adds to its
+    partition, and a customer scored again gets the new row. Partitions whose
+    rows would not change are not written, so applying a run again leaves the
+    store as it was. The rows are staged first, because a partition cannot be
+    read and overwritten by one job.
     """
-    incoming_runs = winning_runs(scored)
-    incoming = scored.join(incoming_runs, ["cutoff_date", "run_id"], "left_semi").select(*STORE_COLUMNS)
-    if store_exists(spark, store_path):
+    rows = scored.join(winning_runs(scored), ["cutoff_date", "run_id"], "left_semi") \
+        .select(*STORE_COLUMNS).dropDuplicates(["cutoff_date", "CustomerID"])
+    staged = scratch_table(rows)
+    if exists(spark, store_path):
         store = read_store(spark, store_path)
-        stored_runs = winning_runs(store).withColumnRenamed("run_id", "_stored_run")
-        decision = incoming_runs.join(stored_runs, "cutoff_date", "left")
-        replace = decision.where(F.col("_stored_run").isNull() | (F.col("run_id") > F.col("_stored_run")))
-        extend = decision.where(F.col("run_id") == F.col("_stored_run"))
-        kept_new = incoming.join(replace.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi")
-        extended = incoming.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi") \
-            .unionByName(store.join(extend.select("cutoff_date", "run_id"), ["cutoff_date", "run_id"], "left_semi"))
-        merged = kept_new.unionByName(extended).dropDuplicates(["cutoff_date", "CustomerID"])
-        staging = f"{workspace(spark)}/staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        rows = spark.read.parquet(staging).select(*STORE_COLUMNS)
-    else:
-        staging = None
-        rows = incoming.dropDuplicates(["cutoff_date", "CustomerID"])
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored_runs = winning_runs(store).withColumnRenamed("run_id", "stored_run")
+        staged = staged.join(stored_runs, "cutoff_date", "left").where("stored_run IS NULL OR run_id >= stored_run").drop("stored_run")
+        if in_pieces:
+            same_run = store.join(winning_runs(staged), ["cutoff_date", "run_id"], "left_semi")
+            staged = staged.unionByName(same_run.join(staged, ["cutoff_date", "CustomerID"], "left_anti"))
+        changed = _contents(staged).exceptAll(_contents(store)).select("cutoff_date")
+        staged = scratch_table(staged.join(changed, "cutoff_date", "left_semi").select(*STORE_COLUMNS))
+    (staged.hint("rebalance", "cutoff_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cutoff_date").parquet(store_path))
-    if staging:
-        _delete(spark, staging)  # made by this call, and no longer read once the store is written
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*STORE_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*STORE_COLUMNS)
 
 
 def latest_cutoff(store: DataFrame):

@@ -28,27 +28,6 @@ from pyspark.sql.window import Window
 
 from patronage.session import workspace
 
-#: Top-k lists up to this length use Spark's distributed take-ordered; longer ones are numbered globally.
-TAKE_ORDERED_MAX = 100_000
-
-
-#: Bytes per range partition aimed at when the planner's size estimate sets the partition count.
-BYTES_PER_RANGE_PARTITION = 128 * 1024 * 1024
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Range partitions for ``df``: its estimated size over 128 MB, at least 1, at most the shuffle setting.
-
-    The estimate is the optimizer's, so it costs no job; small inputs get few
-    partitions instead of one task per shuffle partition.
-    """
-    ceiling = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: use the shuffle setting
-        return ceiling
-    return max(1, min(ceiling, -(-size // BYTES_PER_RANGE_PARTITION)))
-
 
 def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
     """Sort expressions for ``(column, ascending)`` pairs, NULLs last either way."""
@@ -72,9 +51,9 @@ def running_totals(df: DataFrame, order: Sequence[tuple[str, bool]], sums: dict[
     NULL weights count as 0. Returns the frame and the grand totals.
     """
     spark = df.sparkSession
-    n_parts = partitions or range_partitions(df)
     keys = sort_columns(order)
-    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # without a number, adaptive execution merges small neighbouring ranges
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     outs = list(sums)
 
     def integral(w):
@@ -136,16 +115,7 @@ def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def top_k(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, rank_col: str = "target_rank") -> DataFrame:
-    """The first ``k`` rows of a total order, numbered from 1 in ``rank_col``.
-
-    Short lists use take-ordered (each task keeps its best ``k``, bounded by
-    the campaign capacity); longer ones use the global running count.
-    """
-    if k <= 0:
-        return df.limit(0).withColumn(rank_col, F.lit(None).cast("long"))
-    if k <= TAKE_ORDERED_MAX:
-        best = df.orderBy(*sort_columns(order)).limit(k)
-        return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*sort_columns(order))).cast("long"))
+    """The first ``k`` rows of a total order, numbered from 1 in ``rank_col``."""
     numbered, _ = running_total(df, order, out=rank_col)
     return numbered.where(F.col(rank_col) <= k)
 

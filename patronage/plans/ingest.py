@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
-from patronage.session import table_path
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
-from patronage.sources.store import store
-
-log = logging.getLogger(__name__)
+from patronage.sources.store import read_stored, store
 
 INGEST_TABLE = "transactions"
 QUARANTINE_TABLE = "rejected_transactions"
@@ -36,17 +30,16 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines and ``<ingest>/_table=rejected`` beside it the dropped lines with
     their reason.
     """
-    base = table_path(spark, INGEST_TABLE)
-    cleaning.sorted_lines(raw_lines(spark, data_dir)).write.mode("overwrite").partitionBy("_table").parquet(base)
-    fact_columns = [*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled"]
-    fact = spark.read.parquet(f"{base}/_table=fact").select(*fact_columns)
-    log.info("fact table holds %d clean lines", fact.count())
-    return fact
+    lines = store(spark, cleaning.sorted_lines(raw_lines(spark, data_dir)), INGEST_TABLE, data_dir, partition_by=["_table"])
+    return lines.where("_table = 'fact'").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")
 
 
-def stored_quarantine(spark: SparkSession) -> DataFrame:
+def stored_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines the last feed ingest rejected, with their reason."""
-    return spark.read.parquet(f"{table_path(spark, INGEST_TABLE)}/_table=rejected").select(*RAW_COLUMNS, "reject_reason")
+    lines = read_stored(spark, INGEST_TABLE, data_dir)
+    if lines is None:
+        raise LookupError(f"no ingest of {data_dir} is stored")
+    return lines.where("_table = 'rejected'").select(*RAW_COLUMNS, "reject_reason")
 
 
 def identify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +63,7 @@ def flag_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines cleaning drops, with their reason, stored as the quarantine table beside the fact table."""
-    return store(spark, cleaning.rejected_lines(raw_lines(spark, data_dir)), QUARANTINE_TABLE)
+    return store(spark, cleaning.rejected_lines(raw_lines(spark, data_dir)), QUARANTINE_TABLE, data_dir)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +86,8 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store guest lines under a name, then customer lines under the same name, and read it back."""
     raw = raw_lines(spark, data_dir)
-    store(spark, raw.where(F.col("CustomerID").isNull()), "customer_lines")
-    return store(spark, raw.where(F.col("CustomerID").isNotNull()), "customer_lines").select(*RAW_COLUMNS)
+    store(spark, raw.where(F.col("CustomerID").isNull()), "customer_lines", data_dir)
+    return store(spark, raw.where(F.col("CustomerID").isNotNull()), "customer_lines", data_dir).select(*RAW_COLUMNS)
 
 
 # ---- spreadsheet exports ----------------------------------------------------------------------------------
@@ -107,9 +100,9 @@ def _decoded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every delivered workbook once and store the result, so lines and quarantine share one pass."""
     from patronage.sources.workbooks import decode_workbooks
     files = spark.read.parquet(f"{data_dir}/workbooks.parquet")
-    decoded = store(spark, decode_workbooks(files), "workbook_lines_decoded")
+    decoded = store(spark, decode_workbooks(files), "workbook_lines_decoded", data_dir)
     from patronage.sources.workbooks import unreadable_files
-    store(spark, unreadable_files(decoded), WORKBOOK_QUARANTINE_TABLE)
+    store(spark, unreadable_files(decoded), WORKBOOK_QUARANTINE_TABLE, data_dir)
     return decoded
 
 
@@ -125,16 +118,13 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = sheet_lines(_decoded_workbooks(spark, data_dir))
     customers = lines.where(F.col("CustomerID").isNotNull()).withColumn("CustomerID", F.col("CustomerID").cast("long"))
     fact = cleaning.flag_cancellations(cleaning.split_revenue(cleaning.filter_valid_lines(customers)))
-    return store(spark, fact, WORKBOOK_FACT_TABLE)
+    return store(spark, fact, WORKBOOK_FACT_TABLE, data_dir)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous feed ingest until the feed is consumed, and return the fact table it appended to."""
-    from patronage.session import workspace
-    from patronage.streaming.jobs import start_feed_ingest
-    # one checkpoint and output per source folder: a checkpoint records the files of its own source only
-    base = f"{workspace(spark)}/streams/feed_ingest/{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
-    query = start_feed_ingest(spark, data_dir, f"{base}/fact", f"{base}/checkpoint",
-                              file_pattern="invoice_lines*.parquet")
-    query.awaitTermination()
+    from patronage.streaming.jobs import progress_folder, start_feed_ingest
+    pattern = "invoice_lines*.parquet"
+    base = progress_folder(spark, "feed_ingest", data_dir, pattern)
+    start_feed_ingest(spark, data_dir, f"{base}/fact", f"{base}/checkpoint", file_pattern=pattern).awaitTermination()
     return spark.read.parquet(f"{base}/fact").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")

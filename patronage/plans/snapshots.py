@@ -16,7 +16,7 @@ from patronage.config import WindowParams
 from patronage.operators import features as feat
 from patronage.operators import windows as win
 from patronage.plans.ingest import load_fact
-from patronage.sources.store import input_signature, read_if_current, store, store_with_signature
+from patronage.sources.store import input_signature, read_stored, store
 
 PANEL_TABLE = "customer_model_data_rollup"
 
@@ -108,9 +108,9 @@ def customer_labels(spark: SparkSession, data_dir: str, params: WindowParams = W
 def model_dataset(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
     """Features and labels of the latest complete window; stores features, labels and the joined table."""
     fact, grid = _latest(spark, data_dir, params)
-    snapshot = store(spark, feat.build_panel(fact, grid, params).drop("cutoff_date"), "customer_model_data")
-    store(spark, snapshot.select("CustomerID", *feat.FEATURE_COLUMNS), "customer_features")
-    store(spark, snapshot.select("CustomerID", *feat.LABEL_COLUMNS), "customer_labels")
+    snapshot = store(spark, feat.build_panel(fact, grid, params).drop("cutoff_date"), "customer_model_data", data_dir)
+    store(spark, snapshot.select("CustomerID", *feat.FEATURE_COLUMNS), "customer_features", data_dir)
+    store(spark, snapshot.select("CustomerID", *feat.LABEL_COLUMNS), "customer_labels", data_dir)
     return snapshot
 
 
@@ -122,18 +122,20 @@ def panel_grid(fact: DataFrame, params: WindowParams = WindowParams()) -> win.Cu
     return grid
 
 
+def _panel_signature(spark: SparkSession, data_dir: str, params: WindowParams) -> str:
+    return input_signature(spark, [f"{data_dir}/invoice_lines.parquet"], params)
+
+
 def rolling_dataset(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
     """Build and store the point-in-time panel; fails, storing nothing, when the grid is empty."""
     fact = load_fact(spark, data_dir)
     grid = panel_grid(fact, params)
-    signature = f"{input_signature(spark, [f'{data_dir}/invoice_lines.parquet'])}-{params}"
-    return store_with_signature(spark, feat.build_panel(fact, grid, params), PANEL_TABLE, signature)
+    return store(spark, feat.build_panel(fact, grid, params), PANEL_TABLE, data_dir, _panel_signature(spark, data_dir, params))
 
 
 def current_panel(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
     """The stored panel when it was built from the same input files and windows; otherwise build it."""
-    signature = f"{input_signature(spark, [f'{data_dir}/invoice_lines.parquet'])}-{params}"
-    stored = read_if_current(spark, PANEL_TABLE, signature)
+    stored = read_stored(spark, PANEL_TABLE, data_dir, _panel_signature(spark, data_dir, params))
     return stored if stored is not None else rolling_dataset(spark, data_dir, params)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-import json
 import logging
 from dataclasses import dataclass
 
@@ -28,18 +27,21 @@ from patronage.operators.features import KEY
 from patronage.plans import snapshots
 from patronage.plans.campaigns import run_decision_report
 from patronage.operators.targeting import rank_snapshot
-from patronage.session import model_path, table_path, workspace
-from patronage.sources.store import input_signature, store
+from patronage.session import source_path
+from patronage.sources.scratch import scratch_folder, scratch_table
+from patronage.sources.store import exists, input_signature, read_stored, store
 
 log = logging.getLogger(__name__)
 
 CHURN_SCORES_TABLE = "predictions_churn"
+TRAINING_RUN_TABLE = "training_run"
 MODEL_STORE_TABLE = "predictions_customer_model"
 MODEL_LATEST_VIEW = "predictions_customer_model_latest"
 
 
 @dataclass
 class ModelingData:
+    data_dir: str
     panel: DataFrame
     split: DataFrame
     rows: DataFrame
@@ -58,36 +60,24 @@ def modeling_data(spark: SparkSession, data_dir: str, windows: WindowParams = Wi
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     features = prep.select_model_features(panel, train)
-    source = input_signature(spark, [f"{data_dir}/invoice_lines.parquet"])
-    fingerprint = hashlib.sha256(json.dumps(
-        [source, str(windows), str(split), features]).encode()).hexdigest()[:16]
-    return ModelingData(panel, split_df, rows, train, test, features, fingerprint)
+    fingerprint = input_signature(spark, [f"{data_dir}/invoice_lines.parquet"], windows, split, features)
+    return ModelingData(data_dir, panel, split_df, rows, train, test, features, fingerprint)
 
 
-def _fingerprint_matches(spark: SparkSession, path: str, fingerprint: str) -> bool:
-    try:
-        return spark.read.json(f"{path}/_fingerprint").first()["fingerprint"] == fingerprint
-    except Exception:  # no model saved there yet
-        return False
-
-
-def _remember(spark: SparkSession, path: str, fingerprint: str) -> None:
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite") \
-        .json(f"{path}/_fingerprint")
-
-
-def _cached(spark: SparkSession, name: str, key: str, fit, save, load):
-    path = model_path(spark, name)
-    if _fingerprint_matches(spark, path, key):
+def _cached(spark: SparkSession, name: str, data: ModelingData, parameters: object, fit, save, load):
+    """The model fitted on these rows with these parameters, from its own folder if it was saved there before."""
+    key = hashlib.sha256(f"{data.fingerprint} {parameters}".encode()).hexdigest()[:16]
+    path = source_path(spark, data.data_dir, f"models/{name}/{key}")
+    if exists(spark, f"{path}/complete"):
         return load(f"{path}/model")
     model = fit()
     save(model, f"{path}/model")
-    _remember(spark, path, key)
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
     return model
 
 
-def _pipeline_cached(spark, name, key, fit) -> PipelineModel:
-    return _cached(spark, name, key, fit, lambda m, p: m.write().overwrite().save(p), PipelineModel.load)
+def _pipeline_cached(spark, name, data, parameters, fit) -> PipelineModel:
+    return _cached(spark, name, data, parameters, fit, lambda m, p: m.write().overwrite().save(p), PipelineModel.load)
 
 
 # ---- preparation -----------------------------------------------------------------------------------------
@@ -115,7 +105,7 @@ def scales_of(rows: DataFrame, medians: dict) -> tuple[dict, dict]:
 def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered feature list, stored with the models."""
     data = modeling_data(spark, data_dir)
-    models.save_feature_list(spark, data.features, model_path(spark, "feature_list"))
+    models.save_feature_list(spark, data.features, source_path(spark, data.data_dir, "models/feature_list"))
     return prep.feature_list_frame(spark, data.features)
 
 
@@ -182,7 +172,7 @@ def revenue_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, targeted = metrics.retention_backtest(_stand_in(modeling_data(spark, data_dir)))
-    store(spark, targeted, "retention_backtest_targets")
+    store(spark, targeted, "retention_backtest_targets", data_dir)
     return summary
 
 
@@ -193,7 +183,7 @@ def churn_logistic_model(spark: SparkSession, data: ModelingData, params: ModelP
         medians, means, scales = training_scales(data)
         return models.fit_logistic(data.train, data.features, "churn_label", medians, means, scales,
                                    params.logistic_c, prefix="lr")
-    return _pipeline_cached(spark, "churn_logistic", data.fingerprint, fit)
+    return _pipeline_cached(spark, "churn_logistic", data, params.logistic_c, fit)
 
 
 def spend_model(spark: SparkSession, data: ModelingData, params: ModelParams = ModelParams()) -> PipelineModel:
@@ -202,14 +192,14 @@ def spend_model(spark: SparkSession, data: ModelingData, params: ModelParams = M
         medians, means, scales = training_scales(data)
         return models.fit_logistic(train, data.features, "spend_label", medians, means, scales,
                                    params.logistic_c, prefix="spend")
-    return _pipeline_cached(spark, "spend_classifier", data.fingerprint, fit)
+    return _pipeline_cached(spark, "spend_classifier", data, params.logistic_c, fit)
 
 
 def churn_boosted_model(spark: SparkSession, data: ModelingData, params: ModelParams = ModelParams()) -> PipelineModel:
     def fit():
         return models.fit_boosted_classifier(data.train.persist(), data.features, "churn_label", params.churn,
                                              prefix="gbt")
-    return _pipeline_cached(spark, "churn_boosted", f"{data.fingerprint}-{params.churn}", fit)
+    return _pipeline_cached(spark, "churn_boosted", data, params.churn, fit)
 
 
 def revenue_model(spark: SparkSession, data: ModelingData, params: ModelParams = ModelParams()) -> PipelineModel:
@@ -219,12 +209,12 @@ def revenue_model(spark: SparkSession, data: ModelingData, params: ModelParams =
         medians = medians_of(spenders, data.features)
         return models.fit_boosted_regressor(spenders, data.features, "log_revenue", medians, params.revenue,
                                             prefix="rev")
-    return _pipeline_cached(spark, "revenue_regressor", f"{data.fingerprint}-{params.revenue}", fit)
+    return _pipeline_cached(spark, "revenue_regressor", data, params.revenue, fit)
 
 
 def calibrated_model(spark: SparkSession, data: ModelingData,
                      params: ModelParams = ModelParams()) -> models.CalibratedChurnModel:
-    return _cached(spark, "churn_calibrated", f"{data.fingerprint}-{params.churn}",
+    return _cached(spark, "churn_calibrated", data, (params.churn, params.calibration_folds),
                    lambda: models.fit_calibrated(data.train, data.features, "churn_label", params.churn,
                                                  params.calibration_folds),
                    lambda m, p: m.save(p), lambda p: models.CalibratedChurnModel.load(p, params.calibration_folds))
@@ -297,7 +287,7 @@ def _score_churn_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
                           [*KEY, "revenue_pred_window"])
     out = scored.select(*KEY, "churn_prob", "revenue_pred_window",
                         (F.col("churn_prob") * F.col("revenue_pred_window")).alias("risk_score"))
-    return store(spark, out, CHURN_SCORES_TABLE)
+    return store(spark, out, CHURN_SCORES_TABLE, data.data_dir)
 
 
 # ---- explanation ------------------------------------------------------------------------------------------
@@ -305,7 +295,7 @@ def _score_churn_risk(spark: SparkSession, data: ModelingData) -> DataFrame:
 def _explained(spark: SparkSession, data: ModelingData, only: DataFrame | None = None) -> tuple[DataFrame, PipelineModel]:
     """SHAP values of the test rows (or of the test rows whose key is in ``only``)."""
     model = churn_boosted_model(spark, data)
-    ensemble = shap.read_ensemble(spark, models.classifier_stage(model), f"{model_path(spark, 'churn_boosted')}/trees")
+    ensemble = shap.read_ensemble(spark, models.classifier_stage(model), scratch_folder(spark))
     rows = data.test if only is None else data.test.join(only.select(*KEY), KEY, "left_semi")
     prepared = model.stages[0].transform(prep.sanitize_features(rows, data.features))
     inputs = [f"gbt_x{i}" for i in range(len(data.features))]
@@ -318,7 +308,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shap_values(spark: SparkSession, data: ModelingData) -> DataFrame:
     values, _ = _explained(spark, data)
-    return store(spark, values, "shap_values")
+    return store(spark, values, "shap_values", data.data_dir)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +364,7 @@ def _load_model_set(spark: SparkSession, base: str):
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three models and the feature list, reload them and score the panel with the reloaded ones."""
     data = modeling_data(spark, data_dir)
-    base = model_path(spark, "roundtrip")
+    base = source_path(spark, data_dir, "models/roundtrip")
     _save_model_set(spark, base, *_fit_value_models(spark, data), data.features)
     churn, spend, revenue, features = _load_model_set(spark, base)
     prep.sanitize_features(data.panel, features)
@@ -382,48 +372,55 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY, *pred.SCORE_COLUMNS)
 
 
-def _run_id(fingerprint: str) -> int:
-    """A run id fixed by the model set, so rescoring with the same models rewrites identical rows."""
-    return int(fingerprint[:12], 16)
-
-
-def _store_scores(spark: SparkSession, scores: DataFrame, run_id: int) -> str:
+def _store_scores(spark: SparkSession, scores: DataFrame, run_id: int, data_dir: str) -> str:
     """Apply this run's scores to the model prediction store, kept apart from the store of delivered runs."""
-    path = table_path(spark, MODEL_STORE_TABLE)
+    path = source_path(spark, data_dir, MODEL_STORE_TABLE)
     pred.apply_runs(spark, scores.withColumn("run_id", F.lit(run_id).cast("long")), path)
     return path
 
 
+def _saved_run(spark: SparkSession, data_dir: str) -> tuple[int, str]:
+    """Number and fingerprint of the last saved training run; 0 if there is none."""
+    runs = read_stored(spark, TRAINING_RUN_TABLE, data_dir)
+    return (0, "") if runs is None else tuple(runs.select("run_id", "fingerprint").first())
+
+
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the panel, train and save the three models, score every cutoff, store, and report."""
+    """Build the panel, train and save the three models, score every cutoff, store, and report.
+
+    A run on other data or features than the last one gets the next number, so
+    its scores replace the earlier ones.
+    """
     data = modeling_data(spark, data_dir)
     churn, spend, revenue = _fit_value_models(spark, data)
-    base = model_path(spark, "current")
-    _save_model_set(spark, base, churn, spend, revenue, data.features)
-    run_id = _run_id(data.fingerprint)
-    spark.createDataFrame([(run_id,)], "run_id long").coalesce(1).write.mode("overwrite").json(f"{base}/run")
-    scores = store(spark, _value_scores(churn, spend, revenue, data.panel), "train_and_score_scores")
-    path = _store_scores(spark, scores, run_id)
+    last, fingerprint = _saved_run(spark, data_dir)
+    run_id = last if fingerprint == data.fingerprint else last + 1
+    _save_model_set(spark, source_path(spark, data_dir, f"models/run_{run_id}"), churn, spend, revenue, data.features)
+    run = spark.createDataFrame([(run_id, data.fingerprint)], "run_id long, fingerprint string")
+    store(spark, run, TRAINING_RUN_TABLE, data_dir)
+    scores = store(spark, _value_scores(churn, spend, revenue, data.panel), "train_and_score_scores", data_dir)
+    path = _store_scores(spark, scores, run_id, data_dir)
     last_cutoff = data.split.agg(F.max("cutoff_date")).first()[0]
     latest = pred.latest_predictions(spark, path, MODEL_LATEST_VIEW, cutoff=last_cutoff)
-    run_decision_report(spark, rank_snapshot(latest).persist(), f"{workspace(spark)}/reports")
+    run_decision_report(spark, scratch_table(rank_snapshot(latest)), source_path(spark, data_dir, "reports"),
+                        source=MODEL_STORE_TABLE)
     return scores
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored panel with the saved models and replace the scored cutoffs in the store."""
-    base = model_path(spark, "current")
-    try:
-        churn, spend, revenue, features = _load_model_set(spark, base)
-        run_id = spark.read.json(f"{base}/run").first()["run_id"]
-    except Exception:  # no saved model set yet: train one first
+    """Score the stored panel with the saved models and replace the scored cutoffs in the store.
+
+    Trains first if no run was ever saved for ``data_dir``; a damaged model is an error.
+    """
+    run_id, _ = _saved_run(spark, data_dir)
+    if not run_id:
         train_and_score(spark, data_dir)
-        churn, spend, revenue, features = _load_model_set(spark, base)
-        run_id = spark.read.json(f"{base}/run").first()["run_id"]
-    panel = spark.read.parquet(table_path(spark, snapshots.PANEL_TABLE))
+        run_id, _ = _saved_run(spark, data_dir)
+    churn, spend, revenue, features = _load_model_set(spark, source_path(spark, data_dir, f"models/run_{run_id}"))
+    panel = snapshots.current_panel(spark, data_dir)
     prep.sanitize_features(panel, features)
-    scores = store(spark, _value_scores(churn, spend, revenue, panel), "score_saved_models_scores")
-    _store_scores(spark, scores, run_id)
+    scores = store(spark, _value_scores(churn, spend, revenue, panel), "score_saved_models_scores", data_dir)
+    _store_scores(spark, scores, run_id, data_dir)
     return scores
 
 
@@ -460,12 +457,12 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("revenue capture: %s", metrics.revenue_capture(
         test_scores, {"churn_prob": "churn_prob", "risk_score": "risk_score"}).collect())
     summary, targeted = metrics.retention_backtest(test_scores)
-    store(spark, targeted, "retention_backtest_targets")
+    store(spark, targeted, "retention_backtest_targets", data.data_dir)
     log.info("retention backtest: %s", summary.collect())
     _shap_values(spark, data)
-    store(spark, _explain_top_risk(spark, data), "explain_top_risk")
+    store(spark, _explain_top_risk(spark, data), "explain_top_risk", data.data_dir)
     _score_churn_risk(spark, data)
-    models.save_feature_list(spark, data.features, model_path(spark, "feature_list"))
+    models.save_feature_list(spark, data.features, source_path(spark, data.data_dir, "models/feature_list"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -478,7 +475,7 @@ def train_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as pool:
         spend_future, revenue_future = pool.submit(spend_model, spark, data), pool.submit(revenue_model, spark, data)
         spend, revenue = spend_future.result(), revenue_future.result()
-    base = model_path(spark, "revenue_models")
+    base = source_path(spark, data_dir, "models/revenue_models")
     spend.write().overwrite().save(f"{base}/spend")
     revenue.write().overwrite().save(f"{base}/revenue")
     models.save_feature_list(spark, data.features, f"{base}/feature_list")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -30,14 +31,9 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of the stored table ``name`` inside the workspace."""
-    return f"{workspace(spark)}/tables/{name}"
-
-
-def model_path(spark: SparkSession, name: str) -> str:
-    """Location of the saved model ``name`` inside the workspace."""
-    return f"{workspace(spark)}/models/{name}"
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of ``name`` among what was made from the tables in ``data_dir``; every input folder has its own."""
+    return f"{workspace(spark)}/sources/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:

@@ -1,70 +1,79 @@
-"""Stored tables: write-replace by name and read back."""
+"""Stored tables: each input folder has its own, and every write is a new version.
+
+A table is a folder of versions named by number and signature. The highest
+version that was written to the end is the table. Earlier versions stay, so
+results that still read them keep working; remove them when nothing does.
+"""
 
 from __future__ import annotations
 
-import logging
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.session import table_path
+from patronage.session import source_path
 
-log = logging.getLogger(__name__)
+#: Part of every signature. Raise it when a job's results change for the same input and parameters.
+RESULTS_VERSION = 2
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` at ``path``, replacing whatever was stored there before."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as one of its paths."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the workspace table ``name`` with ``df`` and return the stored table.
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)
 
-    Reading the written files back cuts the lineage, so later steps start from
-    the stored table instead of recomputing ``df``.
-    """
-    path = table_path(spark, name)
-    replace_table(df, path, partition_by)
-    return spark.read.parquet(path)
 
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the versions in ``folder``, oldest first, whether written to the end or not."""
+    fs, path = file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
-def input_signature(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification times).
 
-    It changes whenever an input file is added, replaced or removed, so a
-    stored result keyed by it is reused only for unchanged input.
+def store(spark: SparkSession, df: DataFrame, name: str, data_dir: str, signature: str = "table",
+          partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` under ``name``, in place of whatever was stored there before, and return the stored table.
+
+    Reading the written files back cuts the lineage, so later steps start from
+    the stored table instead of recomputing ``df``.
     """
-    import hashlib
+    folder = source_path(spark, data_dir, f"tables/{name}")
+    last = max((int(v.split("-")[0]) for v in _versions(spark, folder)), default=0)
+    path = f"{folder}/{last + 1:08d}-{signature}"
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_stored(spark: SparkSession, name: str, data_dir: str, signature: str | None = None) -> DataFrame | None:
+    """The stored table, or None if there is none or it has another ``signature``."""
+    folder = source_path(spark, data_dir, f"tables/{name}")
+    for version in reversed(_versions(spark, folder)):
+        if exists(spark, f"{folder}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{version}") if signature in (None, version.split("-")[1]) else None
+    return None
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
+
+def input_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The files under ``paths`` with their size and modification time."""
+    found = {}
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
+        fs, path = file_system(spark, p)
         files = fs.listFiles(path, True)
         while files.hasNext():
             status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
-
-def read_if_current(spark: SparkSession, name: str, signature: str) -> DataFrame | None:
-    """The stored table ``name`` when it was written for ``signature``, else None."""
-    path = table_path(spark, name)
-    try:
-        if spark.read.json(f"{path}_signature").first()["signature"] == signature:
-            return spark.read.parquet(path)
-    except Exception:  # nothing stored under that name yet
-        return None
-    return None
+            found[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
 
 
-def store_with_signature(spark: SparkSession, df: DataFrame, name: str, signature: str) -> DataFrame:
-    """Store ``df`` as ``name`` and record the input signature it was computed from."""
-    stored = store(spark, df, name)
-    spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.mode("overwrite") \
-        .json(f"{table_path(spark, name)}_signature")
-    return stored
+def input_signature(spark: SparkSession, paths: list[str], *parameters: object) -> str:
+    """A digest of the files under ``paths`` and of everything else that a result depends on.
+
+    It changes whenever an input file is added, replaced or removed, so a
+    stored result keyed by it is reused only for unchanged input.
+    """
+    parts = [*sorted(input_files(spark, paths).items()), *parameters, RESULTS_VERSION]
+    return hashlib.sha256("\n".join(map(str, parts)).encode()).hexdigest()[:16]

@@ -206,7 +206,7 @@ def _decode_batches(batches):
             try:
                 rows = decode_workbook(content)
             except Exception as err:  # any file that does not decode is quarantined whole
-                rows = [{"decode_error": f"{type(err).__name__}: {err}"[:500]}]
+                rows = [{"decode_error": f"{type(err).__name__}: {err}"}]
             for row in rows:
                 row["source_path"] = path
                 for name in _ARROW_SCHEMA.names:

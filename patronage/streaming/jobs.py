@@ -12,13 +12,18 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators import cleaning
 from patronage.operators import predictions as pred
+from patronage.session import source_path
 from patronage.sources.invoices import INVOICE_LINE_SCHEMA
+from patronage.sources.store import input_files, read_stored, store
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -32,6 +37,24 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
+def progress_folder(spark: SparkSession, job: str, data_dir: str, file_pattern: str) -> str:
+    """Where ``job`` keeps its output and checkpoint for the files of ``data_dir``.
+
+    A checkpoint remembers which files were read, not what was in them. As long
+    as files are only added, the job resumes; once a file it may have read is
+    changed or gone, it starts over in a new folder.
+    """
+    name = f"{job}_inputs"
+    now = {path: mark for path, mark in input_files(spark, [data_dir]).items() if fnmatch(basename(path), file_pattern)}
+    before = read_stored(spark, name, data_dir)
+    rows = before.collect() if before is not None else []
+    start = max((r["start"] for r in rows), default=1)
+    if any(now.get(r["path"]) != r["mark"] for r in rows):
+        start += 1
+    store(spark, spark.createDataFrame([(start, p, m) for p, m in now.items()], "start int, path string, mark string"), name, data_dir)
+    return source_path(spark, data_dir, f"streams/{job}/{start}")
+
+
 def start_feed_ingest(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
                       file_pattern: str = "*.parquet") -> StreamingQuery:
@@ -56,7 +79,7 @@ def start_prediction_store(spark: SparkSession, source: str, store_path: str, ch
     snapshots = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pred.apply_runs(batch.sparkSession, pred.score_customer_value(batch), store_path)
+        pred.apply_runs(batch.sparkSession, pred.score_customer_value(batch), store_path, in_pieces=True)
 
     writer = snapshots.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -69,7 +69,7 @@ def test_stored_fact_and_quarantine_make_up_the_feed(spark, odd_lines):
     from patronage.plans import ingest
     odd_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     fact = ingest.ingest_transactions(spark, odd_dir).select(*RAW_COLUMNS)
-    quarantine = ingest.stored_quarantine(spark).select(*RAW_COLUMNS)
+    quarantine = ingest.stored_quarantine(spark, odd_dir).select(*RAW_COLUMNS)
     assert _multiset(fact.unionByName(quarantine), RAW_COLUMNS) == _multiset(odd_lines, RAW_COLUMNS)
     first = _multiset(fact, RAW_COLUMNS)
     again = ingest.ingest_transactions(spark, odd_dir).select(*RAW_COLUMNS)  # rerun replaces, adds nothing

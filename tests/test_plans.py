@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from patronage.operators import cleaning, features, ranking, windows
+from patronage.operators import cleaning, features, targeting, windows
 from patronage.sources.invoices import read_invoice_lines
 
 
@@ -33,10 +33,11 @@ def test_panel_plan_has_no_python(fact):
         assert python_node not in plan
 
 
-def test_short_contact_lists_use_take_ordered(spark):
-    df = spark.range(0, 1000).selectExpr("id AS CustomerID", "cast(id % 13 AS double) AS s")
-    best = ranking.top_k(df, [("s", False), ("CustomerID", True)], 50)
-    assert "TakeOrderedAndProject" in plan_text(best)
+def test_scans_do_not_grow_with_the_number_of_contact_lists(spark):
+    snapshot = spark.range(0, 1000).selectExpr(
+        "id AS CustomerID", "cast(id % 13 AS double) AS expected_loss", "1.0D AS expected_clv", "id / 1000 AS loss_rank", "0.5D AS clv_rank")
+    scans = [plan_text(targeting.weight_sweep(snapshot, loss_weights=weights)).count("Scan ") for weights in ([0.5], [0.1, 0.5, 0.9])]
+    assert scans[0] == scans[1]
 
 
 def test_duplicate_groups_aggregate_before_the_shuffle(spark, sf001):

@@ -95,13 +95,9 @@ def test_floor_division_in_double():
     assert CampaignParams(budget=750, cost_per_customer=0.1, max_customers=10_000).target_count() == 7499
 
 
-def test_long_lists_use_global_numbering(spark):
+def test_lists_of_any_length_follow_one_order(spark):
     df = spark.range(0, 500).selectExpr("id AS CustomerID", "cast(id % 7 AS double) AS s")
-    short = ranking.top_k(df, [("s", False), ("CustomerID", True)], 120).orderBy("target_rank").collect()
-    old = ranking.TAKE_ORDERED_MAX
-    ranking.TAKE_ORDERED_MAX = 10
-    try:
-        long = ranking.top_k(df, [("s", False), ("CustomerID", True)], 120).orderBy("target_rank").collect()
-    finally:
-        ranking.TAKE_ORDERED_MAX = old
-    assert [(r["CustomerID"], r["target_rank"]) for r in short] == [(r["CustomerID"], r["target_rank"]) for r in long]
+    expected = sorted(range(500), key=lambda i: (-(i % 7), i))
+    for k in (0, 120, 700):
+        best = ranking.top_k(df, [("s", False), ("CustomerID", True)], k).orderBy("target_rank").collect()
+        assert [r["CustomerID"] for r in best] == expected[:k]
