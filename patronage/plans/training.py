@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,6 @@ from patronage.session import source_path
 from patronage.sources.scratch import scratch_folder, scratch_table
 from patronage.sources.store import exists, input_signature, read_stored, store
 
-log = logging.getLogger(__name__)
-
 CHURN_SCORES_TABLE = "predictions_churn"
 TRAINING_RUN_TABLE = "training_run"
 MODEL_STORE_TABLE = "predictions_customer_model"
@@ -436,11 +434,41 @@ def _model_metrics(name: str, scored: DataFrame, score_col: str) -> DataFrame:
         "model string, test_rows long, positives long, roc_auc double, average_precision double")
 
 
+def _test_scores(spark: SparkSession, data: ModelingData) -> DataFrame:
+    """The test rows with the boosted model's churn score and the risk score made of it, stored."""
+    scored = models.score(churn_boosted_model(spark, data), data.test, "gbt", "churn_prob", [*KEY, "churn_label", "revenue_pred_window"])
+    return scratch_table(scored.withColumn("risk_score", F.col("churn_prob") * F.col("revenue_pred_window")))
+
+
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What training finds out about data and models, one figure per row, stored for reading later.
+
+    Sections: correlated features, missing values, coefficients of the logistic
+    model, importances of the boosted one, and revenue captured by its scores.
+    """
+    data = modeling_data(spark, data_dir)
+    return _training_report(spark, data, _test_scores(spark, data))
+
+
+def _training_report(spark: SparkSession, data: ModelingData, test_scores: DataFrame) -> DataFrame:
+    capture = metrics.revenue_capture(test_scores, {"churn_prob": "churn_prob", "risk_score": "risk_score"})
+    sections = [
+        ("correlation", prep.correlated_features(data.panel, prep.MODEL_FEATURES), "feature_a", "feature_b", "abs_corr"),
+        ("missing", prep.missing_value_counts(data.panel, data.split, prep.MODEL_FEATURES), "feature", "scope", "missing"),
+        ("coefficient", _logistic_coefficients(spark, data), "feature", None, "coefficient"),
+        ("importance", _feature_importance(spark, data), "feature", None, "importance"),
+        ("capture", capture, "ranking", "pct", "capture_share"),
+    ]
+    parts = [figures.select(F.lit(name).alias("section"), F.col(item).alias("item"),
+                            (F.col(detail).cast("string") if detail else F.lit("")).alias("detail"),
+                            F.col(value).cast("double").alias("value"))
+             for name, figures, item, detail, value in sections]
+    return store(spark, reduce(DataFrame.unionByName, parts), "training_report", data.data_dir)
+
+
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn training job: fit, evaluate, explain, back-test, store scores and save the models."""
     data = modeling_data(spark, data_dir)
-    log.info("correlated features: %s", prep.correlated_features(data.panel, prep.MODEL_FEATURES).collect())
-    log.info("missing values: %s", prep.missing_value_counts(data.panel, data.split, prep.MODEL_FEATURES).collect())
     logistic = churn_logistic_model(spark, data)
     boosted = churn_boosted_model(spark, data)
     calibrated = calibrated_model(spark, data)
@@ -450,15 +478,11 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
         _model_metrics("churn_boosted", models.score(boosted, data.test, "gbt", "churn_prob", test_keep), "churn_prob"),
         _model_metrics("churn_calibrated", calibrated.transform(data.test, test_keep, "churn_prob"), "churn_prob"),
     ]
-    log.info("coefficients: %s", _logistic_coefficients(spark, data).collect())
-    log.info("importances: %s", _feature_importance(spark, data).collect())
-    test_scores = models.score(boosted, data.test, "gbt", "churn_prob", test_keep).withColumn(
-        "risk_score", F.col("churn_prob") * F.col("revenue_pred_window"))
-    log.info("revenue capture: %s", metrics.revenue_capture(
-        test_scores, {"churn_prob": "churn_prob", "risk_score": "risk_score"}).collect())
+    test_scores = _test_scores(spark, data)
+    _training_report(spark, data, test_scores)
     summary, targeted = metrics.retention_backtest(test_scores)
     store(spark, targeted, "retention_backtest_targets", data.data_dir)
-    log.info("retention backtest: %s", summary.collect())
+    store(spark, summary, "retention_backtest", data.data_dir)
     _shap_values(spark, data)
     store(spark, _explain_top_risk(spark, data), "explain_top_risk", data.data_dir)
     _score_churn_risk(spark, data)
