@@ -199,29 +199,28 @@ _ARROW_SCHEMA = pa.schema([
 
 
 def _decode_batches(batches):
-    """Arrow batches of (path, content) in, Arrow batches of decoded lines and errors out."""
+    """Arrow batches of (path, content) in, one Arrow batch of decoded lines or one error out for every file."""
     for batch in batches:
-        columns = {name: [] for name in _ARROW_SCHEMA.names}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in zip(batch.column("path"), batch.column("content")):
             try:
-                rows = decode_workbook(content)
+                rows = decode_workbook(content.as_py())
             except Exception as err:  # any file that does not decode is quarantined whole
                 rows = [{"decode_error": f"{type(err).__name__}: {err}"}]
-            for row in rows:
-                row["source_path"] = path
-                for name in _ARROW_SCHEMA.names:
-                    columns[name].append(row.get(name))
-        if columns["source_path"]:
-            yield pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
+            if rows:
+                columns = {name: [row.get(name) for row in rows] for name in _ARROW_SCHEMA.names}
+                columns["source_path"] = [path.as_py()] * len(rows)
+                yield pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode every file of ``files`` (``path``, ``content``) on the executors.
 
     Lines have a NULL ``decode_error``; an unreadable file gives one row with
-    its path and the error, and no lines.
+    its path and the error, and no lines. Files are dealt out anew first: many
+    of them can lie in one row group, which a single task would read.
     """
-    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(tasks, "path").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def sheet_lines(decoded: DataFrame) -> DataFrame:

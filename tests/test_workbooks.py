@@ -6,6 +6,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
 from patronage.sources import workbooks
@@ -92,6 +93,11 @@ def decoded(spark):
     return workbooks.decode_workbooks(df).persist()
 
 
+def test_files_of_one_partition_are_decoded_by_several_tasks(spark):
+    files = spark.createDataFrame([(f"landing/{i}.xlsx", make_xlsx(FILE_B)) for i in range(20)], "path string, content binary")
+    assert workbooks.decode_workbooks(files.coalesce(1)).select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_lines_round_trip(decoded):
     lines = {(r["source_path"], r["sheet_row"]): r for r in workbooks.sheet_lines(decoded).collect()}
     assert sorted(lines) == [("landing/a.xlsx", 2), ("landing/a.xlsx", 3), ("landing/a.xlsx", 5),
