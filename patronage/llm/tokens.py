@@ -10,7 +10,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Distinct words remembered by a worker process, about 200 bytes each.
-REMEMBERED_WORDS = 3 << 19
+REMEMBERED_WORDS = 1 << 20
 
 #: Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 64
