@@ -32,7 +32,7 @@ BLOCK = 256
 END_OF_DOCUMENT = 2
 
 #: Ids coded or decoded at a time, which bounds a task's memory.
-IDS_AT_ONCE = 1_000_000
+IDS_AT_ONCE = 250_000
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
