@@ -2,15 +2,17 @@
 
 Every document keeps the ``SKETCH_SIZE`` smallest hashes of its shingles. Equal
 sets of shingles are joined first, whatever their number, and one document
-stands for each. An inverted list leads from every retained hash to the
-documents that retain it; each document looks into the lists of its smallest
-hashes that others retain as well.
-
-A list can be as long as the corpus, so its members are not paired with each
-other. Each is compared with two pivots of the list: the most central document,
-whose retained hashes are the most widely shared, and one drawn by hash. Near
-copies of one original meet it as the central pivot; documents that share a
-common passage also meet in the lists of their own words. The sketch of
+stands for each. Two similar documents retain many hashes in common, so they also
+share one of their rarest: an inverted list leads from every hash to the
+documents that have it among those, and passages that are common but make up
+little of a document lead nowhere.
+
+A list can be as long as the corpus, so its members are not all paired at once.
+In every round they are compared with a few pivots of the list, the most central
+documents, whose retained hashes are the most widely shared. Near copies of
+one original meet it in the first round and are one component from then on.
+Members of different components go on to the next round, with more pivots, until
+every two members of a list are connected or have been compared. The sketch of
 a pair's union estimates its similarity, and the full sets decide.
 """
 
@@ -24,7 +26,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from patronage.llm.components import connected_components
 from patronage.llm.shingles import BYTES_AT_ONCE, shingle_sets
@@ -34,8 +35,9 @@ from patronage.sources.scratch import scratch_table
 SIMILARITY_PERCENT = 75
 SKETCH_SIZE = 64
 
-#: Inverted lists that a document looks into. Two documents at the limit share three in four of their hashes.
-LISTS = 24
+#: Pivots of a list in the first round, and how many times more there are in each later one.
+PIVOTS = 2
+MORE_PIVOTS = 16
 
 #: Up to so many ids (16 bytes each) are sent to every executor to pick out texts; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
@@ -60,20 +62,56 @@ def sketches(documents: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
         sketched, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of ``node`` and a pivot of one of its inverted lists."""
-    retained = nodes.select("node", F.explode("sketch").alias("value"))
+def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
+    """The lists' members: ``value``, ``node``, its ``n_shingles`` and ``centrality``.
+
+    A promising pair has at least ``needed`` retained hashes in common. With all
+    hashes in one order, the first common one has ``needed - 1`` others after it
+    in both sketches, so the last ``needed - 1`` of a sketch need no lists. Rare
+    hashes come first in that order.
+    """
+    retained = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     lists = retained.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    needed = F.greatest(F.ceil((percent / 100 - ESTIMATE_SLACK) * F.least("n_shingles", F.lit(SKETCH_SIZE))).cast("int"), F.lit(1))
     widely = F.sum((1000 * F.log("members")).cast("long"))
-    shared = scratch_table(retained.join(lists, "value").groupBy("node").agg(
-        widely.alias("centrality"), F.slice(F.sort_array(F.collect_list("value")), 1, LISTS).alias("values")))
-    entries = shared.select("node", (F.shiftleft("centrality", 32) + F.pmod(F.hash("node"), F.lit(1 << 31))).alias("centrality"),
-                            F.explode("values").alias("value"))
-    pivots = entries.groupBy("value").agg(F.max_by("node", "centrality").alias("most_central"),
-                                          F.min_by("node", F.xxhash64("node", F.col("value") % 2)).alias("drawn"))
-    met = entries.select("node", "value").join(pivots, "value") \
-        .select("node", F.explode(F.array_distinct(F.array("most_central", "drawn"))).alias("pivot")).where("node <> pivot")
-    return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    shared = retained.join(lists, "value").groupBy("node", "n_shingles").agg(
+        widely.alias("centrality"), F.sort_array(F.collect_list(F.struct("members", "value"))).alias("shared"))
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - needed + 1, F.lit(0)))
+    return shared.select("node", "n_shingles", (F.shiftleft("centrality", 32) + F.pmod(F.hash("node"), F.lit(1 << 31))).alias("centrality"),
+                         F.explode(rarest["value"]).alias("value"))
+
+
+def unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """``entries`` of lists whose members are not all connected, with their ``component`` and facts about the list.
+
+    ``members`` counts them, ``central`` is the most central one and ``main`` its component.
+    """
+    labelled = entries.join(components.withColumnRenamed("component", "known"), "node", "left") \
+        .select(*entries.columns, F.coalesce("known", "node").alias("component"))
+    lists = labelled.groupBy("value").agg(
+        F.count(F.lit(1)).alias("members"), F.max_by(F.struct("node", "component"), "centrality").alias("top"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return labelled.join(lists.select("value", "members", F.col("top.node").alias("central"), F.col("top.component").alias("main")), "value")
+
+
+def list_pivots(live: DataFrame, most: int) -> DataFrame:
+    """``value`` and ``pivot`` (``node``, ``component``, ``n_shingles``): up to ``most`` for each list.
+
+    Two members of different components are never both in ``main``, so pivots
+    are drawn from the others and the most central member. A list of up to
+    ``most`` members has all of those as pivots.
+    """
+    group = F.when(F.col("members") <= most, F.col("node")).otherwise(F.pmod(F.hash("node"), F.lit(most)).cast("long"))
+    return live.where("component <> main OR node = central").groupBy("value", group.alias("group")) \
+        .agg(F.max_by(F.struct("node", "component", "n_shingles"), "centrality").alias("pivot")).select("value", "pivot")
+
+
+def candidate_pairs(live: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of a member and a pivot that are not connected and whose sizes allow a link."""
+    sizes = [F.col("n_shingles"), F.col("pivot.n_shingles")]
+    met = live.join(pivots, "value").where(F.col("component") != F.col("pivot.component")) \
+        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def promising(pairs: DataFrame, nodes: DataFrame, percent: int, size: int = SKETCH_SIZE) -> DataFrame:
@@ -110,6 +148,26 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(similar, "a long, b long")
 
 
+def linked_components(nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all nodes that are linked with another one."""
+    entries = scratch_table(inverted_lists(nodes, percent))
+    components = nodes.select("node", F.col("node").alias("component")).where("false")
+    compared = components.toDF("a", "b")
+    most = PIVOTS
+    while True:
+        live = scratch_table(unsettled(entries, components))
+        if live.isEmpty():
+            return components
+        pivots = scratch_table(list_pivots(live, most))
+        pairs = scratch_table(promising(candidate_pairs(live, pivots, percent), nodes, percent).join(compared, ["a", "b"], "left_anti"))
+        links = confirmed(pairs, documents, percent)
+        components = connected_components(links.union(components))
+        compared = compared.union(pairs)
+        entries = live.where(F.col("members") > most).select(*entries.columns) \
+            .join(pivots.select("value", F.col("pivot.node").alias("node")), ["value", "node"], "left_anti").select(*entries.columns)
+        most *= MORE_PIVOTS
+
+
 def near_copies(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """For every row its component of documents linked by similar shingle sets.
 
@@ -122,12 +180,12 @@ def near_copies(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> Data
     """
     sketched = scratch_table(sketches(documents))
     known = sketched.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
-    nodes = scratch_table(known.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")))
-    pairs = scratch_table(promising(candidate_pairs(nodes), nodes, percent))
-    links = confirmed(pairs, documents, percent)
+    nodes = scratch_table(known.groupBy("set_id").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    linked = linked_components(nodes, documents, percent)
     copies = known.select("doc_id", "set_id").join(nodes.select("set_id", "node"), "set_id") \
         .select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    components = connected_components(links.union(copies))
+    components = connected_components(copies.union(linked))
     found = sketched.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),

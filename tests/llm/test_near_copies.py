@@ -48,7 +48,25 @@ def corpus():
     return dict(enumerate(texts, 10))
 
 
-def test_components_equal_those_of_all_pairs(spark, corpus):
+@pytest.fixture(scope="module")
+def revisions():
+    """Chains of revisions, each linked with its neighbours only, and copies of an original that is not there."""
+    draw = random.Random(8)
+    write = lambda n: " ".join(f"w{draw.randrange(3000)}" for _ in range(n))
+    texts = []
+    for _ in range(2):
+        text = write(300)
+        for _ in range(300):
+            texts.append(text := edited(draw, text, 0.02))
+    original = write(300)
+    texts += [edited(draw, original, 0.015) for _ in range(150)]
+    draw.shuffle(texts)
+    return dict(enumerate(texts, 10))
+
+
+@pytest.mark.parametrize("name", ["corpus", "revisions"])
+def test_components_equal_those_of_all_pairs(spark, name, request):
+    corpus = request.getfixturevalue(name)
     sets = {i: shingles(t) for i, t in corpus.items()}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a]
              and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
