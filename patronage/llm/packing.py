@@ -163,13 +163,13 @@ def padding_share(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> float:
 
 
 def pack_table(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Every piece of ``documents`` with its place in the training sequences and the checksum of its ids."""
+    """Every piece of ``documents`` with its token ``ids`` and its place in the training sequences."""
     with open(tokenizer_file or vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    pieces = cut_documents(documents, definition).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+    return pack_pieces(cut_documents(documents, definition))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents packed into sequences of 2048 tokens."""
-    return pack_table(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """The stored documents packed into sequences of 2048 tokens, with a checksum in place of the ids."""
+    packed = pack_table(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

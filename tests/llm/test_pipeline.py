@@ -3,6 +3,9 @@
 import os
 
 import corpus_pipeline
+import numpy as np
+from patronage.llm.tokens import vocabulary_file
+from tokenizers import Tokenizer
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark):
@@ -20,3 +23,13 @@ def test_stages_keep_columns_and_pack_what_is_left(spark):
 def test_run_on_odd_rows(spark):
     packed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert packed.where("offset + length > 2048").isEmpty()
+
+
+def test_sequences_hold_the_tokens_of_the_texts(spark):
+    texts = {1: "Two words and a number, 42.", 2: "word " * 3000, 3: ""}
+    rows = corpus_pipeline.packing(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    for doc_id, text in texts.items():
+        ids = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
