@@ -22,20 +22,47 @@ STRIDE = 4
 BANDS = 8
 CONTAINMENT = 0.75
 
-#: How licenses are commonly declared: SPDX identifier and notice.
+#: How licenses are commonly declared: SPDX identifier and notice, or a passage that only its full text has.
 NOTICES = [
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),  # opens all variants
+    ("BSD-2-Clause", "other materials provided with the distribution. This software is provided by the"),
+    ("BSD-2-Clause", "licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "other materials provided with the distribution. 3. Neither the name of"),
+    ("BSD-3-Clause", "other materials provided with the distribution. Neither the name of"),
+    ("BSD-3-Clause", "licensed under the BSD 3-Clause License"),
+    ("CC0-1.0", "licensed under CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("ISC", "Released under the ISC License"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    NOTICES += [(f"CC-{_short}-4.0", f"Licensed under CC {_short} 4.0"),
+                (f"CC-{_short}-4.0", f"licensed under a Creative Commons {_long} 4.0 International License"),
+                (f"CC-{_short}-4.0", f"Creative Commons {_long} 4.0 International Public License")]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES} - {"BSD"})]
+
+#: Two of these words, or numbers, in a row tell a license from its variants: a text must have all such pairs of a notice.
+TELLING = ("gnu|lesser|affero|general|cc|by|nc|nd|sa|attribution|noncommercial|noderivatives|sharealike|"
+           "version|granted|provided|distribution|this|neither|[0-9]+")
 
 
 def words(text: Column) -> Column:
@@ -103,7 +130,9 @@ def find_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
     matched = candidates.select("doc_id", "start", "around", F.posexplode("bands").alias("band", "value")) \
         .join(F.broadcast(bands.distinct()), ["band", "value"])  # the list of notices is fixed
     shared = F.size(F.array_intersect("notice_pairs", neighbours("around", lambda a, b: F.concat(a, F.lit(" "), b))))
-    checked = matched.withColumn("containment", shared / F.size("notice_pairs")).where(F.col("containment") >= containment)
+    telling = F.filter("notice_pairs", lambda pair: pair.rlike(f"^({TELLING}) ({TELLING})$"))
+    checked = matched.withColumn("containment", shared / F.size("notice_pairs")).where(F.col("containment") >= containment) \
+        .where(F.size(F.array_except(telling, neighbours("around", lambda a, b: F.concat(a, F.lit(" "), b)))) == 0)
     place = Window.partitionBy("doc_id", "start")
     closest = checked.groupBy("doc_id", "start", "license").agg(F.max("containment").alias("containment")) \
         .withColumn("best", F.max("containment").over(place)).where("containment = best")

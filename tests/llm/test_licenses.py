@@ -44,3 +44,21 @@ def test_versions_and_odd_rows(spark):
     assert {(r.doc_id, r.license, r.containment) for r in licenses.find_licenses(rows).collect()} == {
         (1, "GPL-2.0", 1.0), (None, "MIT", 1.0), (7, "CC-BY-SA-4.0", 1.0)}
     assert licenses.find_licenses(rows.limit(0)).count() == 0
+
+
+def test_close_variants_are_told_apart(spark):
+    clauses = "Redistributions must reproduce the above notice in the documentation and/or other materials provided with the distribution. "
+    declared = {name: notice for name, notice in licenses.NOTICES if notice.startswith("SPDX")}
+    cases = [(notice, name) for name, notice in licenses.NOTICES] + [(f"{n} or later", name) for name, n in declared.items()] + [
+        ("This library is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("The server is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+        (clauses + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", "BSD-2-Clause"),
+        (clauses + "3. Neither the name of the copyright holder nor the names of its contributors", "BSD-3-Clause"),
+        ("Licensed under CC BY-XY 4.0", None), ("licensed under the GNU Special General Public License, version 3", None)]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {i: set() for i in range(len(cases))}
+    for row in licenses.find_licenses(rows).collect():
+        got[row.doc_id].add(row.license)
+    assert {cases[i]: found for i, found in got.items()} == {case: {case[1]} - {None} for case in cases}
