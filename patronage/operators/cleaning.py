@@ -8,6 +8,8 @@ are kept, one row per copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from patronage.functions.columns import (
     cancellation_flag, nonzero_quantity, positive_price, revenue_columns,
 )
 
+#: What was invoiced: lines equal in all of these are copies, however they were delivered.
+LINE_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 REVENUE_COLUMNS = ["line_revenue", "gross_revenue", "return_revenue", "net_revenue"]
 
 
@@ -82,10 +86,8 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     aggregate is partial on the map side, so a heavily repeated line costs
     one row per task in the shuffle.
     """
-    keys = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
-            "UnitPrice", "CustomerID", "Country"]
     return (
-        lines.groupBy(*keys)
+        lines.groupBy(*LINE_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("ingested_at").alias("first_ingested_at"),
@@ -95,6 +97,20 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def consolidated(sources: dict[str, DataFrame]) -> DataFrame:
+    """The lines of all ``sources`` once each, with ``net_revenue`` and the number of copies from every source.
+
+    Counts are named ``<source>_copies``. NULL equals NULL, and text compares
+    exactly. Copies are counted before they move, so a line delivered very often
+    costs one row per task and source.
+    """
+    tagged = [lines.select(*LINE_COLUMNS, *[F.lit(int(name == other)).alias(f"{other}_copies") for other in sources])
+              for name, lines in sources.items()]
+    merged = reduce(DataFrame.unionByName, tagged).groupBy(*LINE_COLUMNS).agg(*[F.sum(f"{name}_copies").alias(f"{name}_copies") for name in sources])
+    return merged.withColumn("net_revenue", revenue_columns()["net_revenue"]) \
+        .select(*LINE_COLUMNS, "net_revenue", *[f"{name}_copies" for name in sources])
+
+
 def transaction_profile(fact: DataFrame) -> DataFrame:
     """Line count, date range and exact distinct customers of the fact table."""
     return fact.agg(

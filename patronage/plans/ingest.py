@@ -93,6 +93,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- spreadsheet exports ----------------------------------------------------------------------------------
 
 WORKBOOK_FACT_TABLE = "fact_workbook_transactions"
+CONSOLIDATED_TABLE = "fact_transactions_consolidated"
 WORKBOOK_QUARANTINE_TABLE = "rejected_workbooks"
 
 
@@ -114,11 +115,13 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the decoded workbook lines like the feed and replace the stored workbook fact table."""
-    from patronage.sources.workbooks import sheet_lines
-    lines = sheet_lines(_decoded_workbooks(spark, data_dir))
-    customers = lines.where(F.col("CustomerID").isNotNull()).withColumn("CustomerID", F.col("CustomerID").cast("long"))
-    fact = cleaning.flag_cancellations(cleaning.split_revenue(cleaning.filter_valid_lines(customers)))
-    return store(spark, fact, WORKBOOK_FACT_TABLE, data_dir)
+    return store(spark, cleaning.clean_transactions(read_transactions(spark, data_dir)), WORKBOOK_FACT_TABLE, data_dir)
+
+
+def consolidate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge feed and workbooks into one stored fact table that holds every delivered line once."""
+    sources = {"feed": load_fact(spark, data_dir), "workbook": cleaning.clean_transactions(read_transactions(spark, data_dir))}
+    return store(spark, cleaning.consolidated(sources), CONSOLIDATED_TABLE, data_dir)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

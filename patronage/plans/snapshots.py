@@ -64,6 +64,16 @@ def customer_features(spark: SparkSession, data_dir: str, params: WindowParams =
     return _latest_features(spark, data_dir, params).select("CustomerID", *feat.FEATURE_COLUMNS)
 
 
+def current_features(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
+    """Features of the customers seen in the observation window that ends with the data; no future is known for them yet."""
+    fact = load_fact(spark, data_dir)
+    last_day = win.day_range(fact)[1]
+    if last_day is None:
+        raise win.EmptyGridError("there are no dated lines")
+    grid = win.CutoffGrid(last_day, 1, params.step_days)
+    return feat.snapshot_features(feat.staged_daily_activity(fact, grid, params), grid, params).drop("cutoff_index")
+
+
 def base_features(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
     return _latest_features(spark, data_dir, params).select(
         "CustomerID", "txn_count_obs", "invoice_count_obs", "gross_revenue_obs", "return_revenue_obs",

@@ -422,6 +422,20 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score everyone active up to the last day of the data, with the models fitted on the labelled panel.
+
+    The scores are stored under that day in the model prediction store; its
+    other cutoffs stay as they are.
+    """
+    data = modeling_data(spark, data_dir)
+    customers = snapshots.current_features(spark, data_dir)
+    prep.sanitize_features(customers, data.features)  # fails on an absent feature column
+    scores = scratch_table(_value_scores(*_fit_value_models(spark, data), customers))
+    _store_scores(spark, scores, max(_saved_run(spark, data_dir)[0], 1), data_dir)
+    return scores
+
+
 def _model_metrics(name: str, scored: DataFrame, score_col: str) -> DataFrame:
     auc = metrics.roc_auc(scored, score_col, "churn_label")
     ap = metrics.average_precision(scored, score_col, "churn_label").select("average_precision")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["invoice_lines", "score_snapshots", "campaign_plans", "workbooks"]
+TABLES = ["invoice_lines", "score_snapshots", "campaign_plans", "campaign_contacts", "workbooks"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
