@@ -1,226 +1,181 @@
-"""Spreadsheet exports of invoice lines, decoded on the executors.
-
-Each delivered ``.xlsx`` file is one row (path and bytes), as Spark's
-``binaryFile`` source or a table of landed files provides. A file cannot be
-split, so decoding runs one file at a time inside ``mapInPandas`` and the
-work spreads across files. Only the first sheet is read; its first row names
-the columns. A file that does not open as a spreadsheet yields no lines and
-one quarantine row with the reason.
-
-An ``.xlsx`` file is a zip of XML parts: ``xl/workbook.xml`` lists the sheets
-in order, ``xl/_rels/workbook.xml.rels`` maps each to its part, and
-``xl/sharedStrings.xml`` holds the text that cells refer to by index.
+"""Spreadsheet exports of invoice lines, read on the executors.
+
+An ``.xlsx`` file is a zip of XML parts: ``xl/workbook.xml`` lists the sheets in
+order, ``xl/_rels/workbook.xml.rels`` maps each to its part, and
+``xl/sharedStrings.xml`` holds the text that cells refer to by number. Python
+unzips a file and cuts its first sheet and its strings into pieces of whole
+elements; from there on they are rows. Spark's XML functions parse the pieces,
+shared text is joined by file and number, and the header row names the columns.
+
+Only the first sheet is read. A file that does not open as a spreadsheet, or
+holds broken XML, yields no lines and one quarantine row with the reason.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import re
 import sys
 import xml.etree.ElementTree as ET
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from patronage.sources.scratch import scratch_table
 
 # Tasks run this module's functions, so ship them with the task instead of importing them there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Columns of an export's first sheet, matched by header name.
-SHEET_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-                 "CustomerID", "Country"]
-TEXT_COLUMNS = {"InvoiceNo", "StockCode", "Description", "Country"}
-#: Day zero of spreadsheet serial dates.
-SERIAL_EPOCH = dt.datetime(1899, 12, 30)
-
-DECODED_SCHEMA = T.StructType([
-    T.StructField("source_path", T.StringType()),
-    T.StructField("sheet_row", T.LongType()),
-    T.StructField("InvoiceNo", T.StringType()),
-    T.StructField("StockCode", T.StringType()),
-    T.StructField("Description", T.StringType()),
-    T.StructField("Quantity", T.LongType()),
-    T.StructField("InvoiceDate", T.TimestampNTZType()),
-    T.StructField("UnitPrice", T.DoubleType()),
-    T.StructField("CustomerID", T.DoubleType()),
-    T.StructField("Country", T.StringType()),
-    T.StructField("decode_error", T.StringType()),
-])
-LINE_COLUMNS = [f.name for f in DECODED_SCHEMA.fields if f.name != "decode_error"]
-
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)(\d*)")
-
-
-def _column_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - 64)
-    return index - 1
-
-
-def _text_of(node) -> str:
-    """Text of a shared or inline string: its ``t`` runs joined, phonetic runs left out."""
-    parts = []
-    for child in node.iter():
-        if child.tag == f"{_MAIN}rPh":
-            continue
-        if child.tag == f"{_MAIN}t" and child.text:
-            parts.append(child.text)
-    return "".join(parts)
-
-
-def _first_sheet_part(book: zipfile.ZipFile) -> str:
-    workbook = ET.fromstring(book.read("xl/workbook.xml"))
-    first = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet")
-    rel_id = first.get(f"{_REL}id")
-    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.iter(f"{_PKG_REL}Relationship"):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target")
-            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    raise KeyError("first sheet has no part")
-
-
-def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    strings = []
-    for _, node in ET.iterparse(io.BytesIO(book.read("xl/sharedStrings.xml"))):
-        if node.tag == f"{_MAIN}si":
-            strings.append(_text_of(node))
-            node.clear()
-    return strings
-
-
-def _cell_value(cell, strings: list[str]):
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        node = cell.find(f"{_MAIN}is")
-        return _text_of(node) if node is not None else None
-    v = cell.find(f"{_MAIN}v")
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return strings[int(v.text)]
-    if kind in ("str", "e"):
-        return v.text
-    if kind == "b":
-        return v.text == "1"
-    return float(v.text)
-
-
-def _as_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    if isinstance(value, float) and value.is_integer():
-        return str(int(value))
-    return repr(value)
-
-
-def _as_number(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
+#: Characters of XML in a piece; a longer element is a piece of its own.
+PIECE_CHARACTERS = 1_000_000
+
+TEXT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Country"]
+NUMBER_COLUMNS = ["Quantity", "UnitPrice", "CustomerID"]
+LINE_COLUMNS = ["source_path", "sheet_row", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+
+ROW_SCHEMA = ("row array<struct<_r long, c array<struct<_r string, _t string, v string, `is` struct<t string, r array<struct<t string>>>>>>>, "
+              "_corrupt_record string")
+STRING_SCHEMA = "si array<struct<t string, r array<struct<t string>>>>, _corrupt_record string"
+XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
+
+
+def first_sheet_part(book: zipfile.ZipFile) -> str:
+    """The name of the part that holds the first sheet."""
+    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+    sheet = next(e for e in ET.fromstring(book.read("xl/workbook.xml")).iter() if e.tag.endswith("}sheet"))
+    targets = {e.get("Id"): e.get("Target") for e in ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    target = targets[sheet.get(relation)]
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def cut_elements(part: io.BufferedIOBase, element: str, most: int = PIECE_CHARACTERS) -> Iterator[tuple[int, str]]:
+    """An XML part as documents of up to ``most`` characters, each with whole ``element``s, and the number of those before it."""
+    start = part.read(2)
+    text = io.TextIOWrapper(io.BufferedReader(part), "utf-16" if start in (b"\xff\xfe", b"\xfe\xff") else "utf-8")
+    part.seek(0)
+    opening, closing = re.compile(rf"<(?:\w+:)?{element}[\s/>]"), re.compile(rf"</(?:\w+:)?{element}\s*>")
+    buffer, root, before = "", None, 0
+    while True:
+        more = text.read(most)
+        buffer += more
+        if root is None and (found := re.search(r"<([^\s/>?!][^\s/>]*)[^>]*>", buffer)):
+            root = found
+            buffer = buffer[found.end():]
+        first, ends = opening.search(buffer), [m.end() for m in closing.finditer(buffer)]
+        if root and first and ends:
+            piece, buffer = buffer[first.start():ends[-1]], buffer[ends[-1]:]
+            yield before, f"{root.group()}{piece}</{root.group(1)}>"
+            before += len(opening.findall(piece))
+        if not more:
+            break
+    if root is None or not (root.group().endswith("/>") or buffer.rstrip().endswith(f"</{root.group(1)}>")):
+        raise ValueError(f"{element} elements break off")
+
+
+def unzipped(files: DataFrame) -> DataFrame:
+    """The pieces of every file's first sheet (``kind`` "row") and shared strings ("si"), or its ``error``.
+
+    ``before`` counts the elements of the file before the piece. Files are dealt
+    out anew first: many can lie in one row group, which a single task would read.
+    """
+    names = ["path", "kind", "before", "xml", "error"]
+
+    def pieces(content: bytes) -> Iterator[tuple]:
         try:
-            return float(value.strip())
-        except ValueError:
-            return None
-    return float(value)
+            with zipfile.ZipFile(io.BytesIO(content)) as book:
+                parts = {"row": first_sheet_part(book), "si": "xl/sharedStrings.xml"}
+                for kind, name in parts.items():
+                    if kind == "row" or name in book.namelist():
+                        with book.open(name) as part:
+                            yield from ((kind, before, xml, None) for before, xml in cut_elements(part, kind))
+        except Exception as error:  # whatever keeps a file from opening, it is set aside with the reason
+            yield None, None, None, f"{type(error).__name__}: {error}"
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                for piece in pieces(content.as_py() or b""):
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip([path.as_py(), *piece], types)], names)
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(tasks, "path").mapInArrow(
+        opened, "path string, kind string, before long, xml string, error string")
 
 
-def _as_timestamp(value):
-    serial = _as_number(value)
-    if serial is None:
-        return None
-    return SERIAL_EPOCH + dt.timedelta(seconds=round(serial * 86400.0))
+def _written_text(node: Column) -> Column:
+    """The text of a string element: plain, or the parts of formatted text in a row. Reading aids are left out."""
+    return F.coalesce(node["t"], F.array_join(F.transform(node["r"], lambda part: F.coalesce(part["t"], F.lit(""))), ""))
 
 
-def decode_workbook(content: bytes) -> list[dict]:
-    """The lines of a workbook's first sheet, one dict per non-empty row after the header.
+def _column_number(reference: Column) -> Column:
+    """The number of a cell's column, from the letters of a reference such as ``AB12``."""
+    letters = F.split(F.regexp_extract(reference, "^[A-Z]+", 0), "")
+    return F.aggregate(F.filter(letters, lambda c: c != ""), F.lit(0), lambda n, c: n * 26 + F.ascii(c) - 64)
 
-    Raises an exception when the file does not open as a spreadsheet.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        strings = _shared_strings(book)
-        part = _first_sheet_part(book)
-        header: dict[int, str] | None = None
-        lines = []
-        position = 0
-        for _, node in ET.iterparse(io.BytesIO(book.read(part))):
-            if node.tag != f"{_MAIN}row":
-                continue
-            position += 1
-            number = int(node.get("r", position))
-            position = number
-            values = {}
-            for i, cell in enumerate(node.iter(f"{_MAIN}c")):
-                ref = cell.get("r")
-                col = _column_index(ref) if ref else i
-                value = _cell_value(cell, strings)
-                if value is not None:
-                    values[col] = value
-            node.clear()
-            if header is None:
-                header = {col: str(_as_text(v)) for col, v in values.items()}
-                continue
-            named = {header[c]: v for c, v in values.items() if c in header and header[c] in SHEET_COLUMNS}
-            if not named:
-                continue
-            lines.append({
-                "sheet_row": number,
-                "InvoiceNo": _as_text(named.get("InvoiceNo")),
-                "StockCode": _as_text(named.get("StockCode")),
-                "Description": _as_text(named.get("Description")),
-                "Quantity": None if _as_number(named.get("Quantity")) is None else int(_as_number(named.get("Quantity"))),
-                "InvoiceDate": _as_timestamp(named.get("InvoiceDate")),
-                "UnitPrice": _as_number(named.get("UnitPrice")),
-                "CustomerID": _as_number(named.get("CustomerID")),
-                "Country": _as_text(named.get("Country")),
-            })
-        if header is None:
-            raise ValueError("the first sheet has no header row")
-        return lines
-
-
-_ARROW_SCHEMA = pa.schema([
-    ("source_path", pa.string()), ("sheet_row", pa.int64()), ("InvoiceNo", pa.string()),
-    ("StockCode", pa.string()), ("Description", pa.string()), ("Quantity", pa.int64()),
-    ("InvoiceDate", pa.timestamp("us")), ("UnitPrice", pa.float64()), ("CustomerID", pa.float64()),
-    ("Country", pa.string()), ("decode_error", pa.string()),
-])
-
-
-def _decode_batches(batches):
-    """Arrow batches of (path, content) in, one Arrow batch of decoded lines or one error out for every file."""
-    for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content")):
-            try:
-                rows = decode_workbook(content.as_py())
-            except Exception as err:  # any file that does not decode is quarantined whole
-                rows = [{"decode_error": f"{type(err).__name__}: {err}"}]
-            if rows:
-                columns = {name: [row.get(name) for row in rows] for name in _ARROW_SCHEMA.names}
-                columns["source_path"] = [path.as_py()] * len(rows)
-                yield pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
+
+def sheet_cells(pieces: DataFrame) -> DataFrame:
+    """``path``, ``sheet_row``, ``column``, ``type`` and ``value`` (as text) of every cell that has a value."""
+    texts = pieces.where("kind = 'si'").select("path", "before", F.from_xml("xml", STRING_SCHEMA, XML_OPTIONS)["si"].alias("si")) \
+        .select("path", "before", F.posexplode("si")).select("path", (F.col("before") + F.col("pos")).alias("number"), _written_text(F.col("col")).alias("shared"))
+    rows = pieces.where("kind = 'row'").select("path", "before", F.from_xml("xml", ROW_SCHEMA, XML_OPTIONS)["row"].alias("rows")) \
+        .select("path", "before", F.posexplode("rows").alias("place", "row"))
+    cells = rows.select("path", F.coalesce("row._r", F.col("before") + F.col("place") + 1).alias("sheet_row"), F.posexplode("row.c").alias("place", "cell"))
+    kind = F.coalesce("cell._t", F.lit("n"))
+    cells = cells.select("path", "sheet_row", F.coalesce(_column_number(F.col("cell._r")), F.col("place") + 1).alias("column"), kind.alias("type"),
+                         F.when(kind == "inlineStr", _written_text(F.col("cell.is"))).otherwise(F.col("cell.v")).alias("value"),
+                         F.when(kind == "s", F.col("cell.v").try_cast("long")).alias("number"))
+    return cells.join(texts, ["path", "number"], "left").select(
+        "path", "sheet_row", "column", "type", F.when(F.col("type") == "s", F.col("shared")).otherwise(F.col("value")).alias("value")).where("value IS NOT NULL")
+
+
+def _as_text(cell: Column) -> Column:
+    """A number becomes its digits, without a decimal part if that is zero; text stays exactly as it is."""
+    digits = F.regexp_replace(cell["value"].try_cast("double").try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    whole = cell["value"].try_cast("double").try_cast("decimal(38,0)").cast("string")
+    number = F.when(cell["value"].try_cast("double") == F.floor(cell["value"].try_cast("double")), whole).otherwise(digits)
+    return F.when(cell["type"] == "n", F.coalesce(number, cell["value"])).otherwise(cell["value"])
+
+
+def _as_number(cell: Column) -> Column:
+    return F.trim(cell["value"]).try_cast("double")
+
+
+def _as_time(cell: Column) -> Column:
+    """Days since 1899-12-30, to the nearest second; cells of the date type hold the time as text."""
+    seconds = F.rint(_as_number(cell) * 86400).cast("decimal(18,6)")
+    serial = F.lit("1899-12-30").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.when(cell["type"] == "d", cell["value"].try_cast("timestamp_ntz")).otherwise(serial)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every file of ``files`` (``path``, ``content``) on the executors.
+    """The lines of every file of ``files`` (``path``, ``content``), one per non-empty row after the first.
 
-    Lines have a NULL ``decode_error``; an unreadable file gives one row with
-    its path and the error, and no lines. Files are dealt out anew first: many
-    of them can lie in one row group, which a single task would read.
+    ``decode_error`` is NULL for lines. An unreadable file has one row with its
+    path and the error, and no lines.
     """
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("path", "content").repartition(tasks, "path").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    pieces = scratch_table(unzipped(files))
+    broken = F.coalesce(F.from_xml("xml", ROW_SCHEMA, XML_OPTIONS)["_corrupt_record"], F.lit("")) != ""
+    broken_text = F.coalesce(F.from_xml("xml", STRING_SCHEMA, XML_OPTIONS)["_corrupt_record"], F.lit("")) != ""
+    faults = F.coalesce("error", F.when(F.when(F.col("kind") == "row", broken).otherwise(broken_text), F.lit("malformed XML")))
+    errors = scratch_table(pieces.select("path", faults.alias("decode_error")).where("decode_error IS NOT NULL").groupBy("path").agg(F.min("decode_error").alias("decode_error")))
+
+    cells = scratch_table(sheet_cells(pieces.join(errors, "path", "left_anti")))
+    top = cells.groupBy("path").agg(F.min("sheet_row").alias("header_row"))
+    cells = cells.join(top, "path")
+    header = cells.where("sheet_row = header_row").select("path", "column", F.col("value").alias("name"))
+    named = cells.where("sheet_row > header_row").join(header, ["path", "column"], "left")
+    cell = F.struct("type", "value")
+    rows = named.groupBy("path", "sheet_row").agg(*[
+        F.max_by(F.when(F.col("name") == c, cell), F.when(F.col("name") == c, F.col("column"))).alias(c) for c in LINE_COLUMNS[2:]])
+    values = {c: _as_text(F.col(c)) for c in TEXT_COLUMNS} | {c: _as_number(F.col(c)) for c in NUMBER_COLUMNS} | {"InvoiceDate": _as_time(F.col("InvoiceDate"))}
+    lines = rows.withColumns(values).withColumns({"source_path": F.col("path"), "Quantity": F.col("Quantity").try_cast("long")}).select(*LINE_COLUMNS)
+    return lines.withColumn("decode_error", F.lit(None).cast("string")) \
+        .unionByName(errors.withColumnRenamed("path", "source_path"), allowMissingColumns=True)
 
 
 def sheet_lines(decoded: DataFrame) -> DataFrame:

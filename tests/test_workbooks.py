@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import xml.etree.ElementTree as ET
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -93,9 +94,9 @@ def decoded(spark):
     return workbooks.decode_workbooks(df).persist()
 
 
-def test_files_of_one_partition_are_decoded_by_several_tasks(spark):
+def test_files_of_one_partition_are_opened_by_several_tasks(spark):
     files = spark.createDataFrame([(f"landing/{i}.xlsx", make_xlsx(FILE_B)) for i in range(20)], "path string, content binary")
-    assert workbooks.decode_workbooks(files.coalesce(1)).select(F.spark_partition_id()).distinct().count() > 3
+    assert workbooks.unzipped(files.coalesce(1)).select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_lines_round_trip(decoded):
@@ -128,3 +129,59 @@ def test_cleaning_like_the_feed(decoded):
     rows = sorted((r["source_path"], r["sheet_row"], r["net_revenue"], r["is_cancelled"]) for r in fact.collect())
     assert rows == [("landing/a.xlsx", 2, 20.0, False), ("landing/a.xlsx", 3, -10.0, True),
                     ("landing/b-again.xlsx", 2, 50.0, False), ("landing/b.xlsx", 2, 50.0, False)]
+
+
+def with_part(book: bytes, name: str, xml: str) -> bytes:
+    """The workbook with one of its parts replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for part in old.namelist():
+            new.writestr(part, xml if part == name else old.read(part))
+    return out.getvalue()
+
+
+def sheet(rows: str) -> str:
+    return f'<worksheet {NS}><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>Description</t></is></c>' \
+           f'<c r="B1" t="inlineStr"><is><t>InvoiceDate</t></is></c></row>{rows}</sheetData></worksheet>'
+
+
+def read(spark, sheets: dict[str, str], strings: str | None = None):
+    book = make_xlsx(FILE_B)
+    if strings is not None:
+        book = with_part(book, "xl/sharedStrings.xml", f"<sst {NS}>{strings}</sst>")
+    files = [(path, with_part(book, "xl/worksheets/sheet1.xml", xml)) for path, xml in sheets.items()]
+    return workbooks.decode_workbooks(spark.createDataFrame(files, "path string, content binary"))
+
+
+def test_text_is_kept_exactly(spark):
+    strings = ('<si><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh></si><si><r><t>two</t></r><r><t xml:space="preserve"> parts </t></r></si>'
+               '<si><t xml:space="preserve"> a &amp; b </t></si><si><t>12</t></si>')
+    rows = "".join(f'<row r="{i + 2}"><c r="A{i + 2}" t="s"><v>{i}</v></c></row>' for i in range(4))
+    lines = read(spark, {"a": sheet(rows)}, strings).orderBy("sheet_row").collect()
+    assert [r.Description for r in lines] == ["東京", "two parts ", " a & b ", "12"]
+
+
+def test_values_under_unknown_headers_and_dates_as_text(spark):
+    rows = ('<row r="2"><c r="C2"><v>1</v></c></row><row r="3"/><row r="5"><c r="A5"><v>2.50</v></c><c r="B5" t="d"><v>2021-06-01T09:30:00</v></c></row>'
+            '<row r="6"><c r="A6"><v>12345678.25</v></c><c r="B6"><v>44197.5</v></c></row>')
+    lines = read(spark, {"a": sheet(rows)}).orderBy("sheet_row").collect()
+    assert [(r.sheet_row, r.Description, r.InvoiceDate, r.decode_error) for r in lines] == [
+        (2, None, None, None), (5, "2.5", dt.datetime(2021, 6, 1, 9, 30), None), (6, "12345678.25", dt.datetime(2021, 1, 1, 12), None)]
+
+
+def test_prefixes_empty_sheets_and_broken_xml(spark):
+    good = sheet('<row r="2"><c r="A2"><v>7</v></c></row>')
+    prefixed = good.replace("<", "<x:").replace("<x:/", "</x:").replace("xmlns=", "xmlns:x=")
+    found = read(spark, {"prefixed": prefixed, "empty": f"<worksheet {NS}><sheetData/></worksheet>", "cut off": good[:-30],
+                         "broken": good.replace("</c></row></sheetData>", "</row></sheetData>")})
+    assert [(r.source_path, r.Description) for r in workbooks.sheet_lines(found).collect()] == [("prefixed", "7")]
+    assert {r.source_path for r in workbooks.unreadable_files(found).collect()} == {"cut off", "broken"}
+
+
+def test_long_parts_are_cut_between_elements():
+    xml = f"<sst {NS}>" + "".join(f"<si><t>{i}</t></si>" for i in range(500)) + "<si/><si><t>é</t></si></sst>"
+    pieces = list(workbooks.cut_elements(io.BytesIO(xml.encode()), "si", most=100))
+    assert len(pieces) > 20 and pieces[-1][0] < 502
+    for before, piece in pieces:
+        strings = ET.fromstring(piece)
+        assert strings[0][0].text in (str(before), None) if len(strings[0]) else True
