@@ -1,18 +1,22 @@
 """The prediction store: expected value from scores, run deduplication and cutoff replacement.
 
-The store is one Parquet table partitioned by ``cutoff_date``. A scoring run
-replaces the partitions of the cutoffs it scored (dynamic partition
-overwrite) and leaves the others; a run older than the one already stored for
-a cutoff never replaces it.
+A scoring run replaces the cutoffs it scored and leaves the others; a run older
+than the one already stored for a cutoff never replaces it. Nothing is
+overwritten: new rows go to ``rows/version=<n>/cutoff_date=<day>``, and then a
+new list in ``contents`` says which version each cutoff is read from. The last
+list that was written to the end counts, so a run that is stopped halfway
+changes nothing, and results that still read earlier versions keep working.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.sources.scratch import scratch_table
-from patronage.sources.store import exists
+from patronage.sources.store import latest_complete, next_version
 
 SCORE_COLUMNS = ["churn_prob", "spend_prob", "pred_revenue_if_spend"]
 VALUE_COLUMNS = ["expected_revenue", "expected_clv", "expected_loss"]
@@ -74,13 +78,13 @@ def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str, in_piece
     one run may arrive in several calls: the same run then adds to its
     partition, and a customer scored again gets the new row. Partitions whose
     rows would not change are not written, so applying a run again leaves the
-    store as it was. The rows are staged first, because a partition cannot be
-    read and overwritten by one job.
+    store as it was.
     """
     rows = scored.join(winning_runs(scored), ["cutoff_date", "run_id"], "left_semi") \
         .select(*STORE_COLUMNS).dropDuplicates(["cutoff_date", "CustomerID"])
     staged = scratch_table(rows)
-    if exists(spark, store_path):
+    contents = _contents_list(spark, store_path)
+    if contents:
         store = read_store(spark, store_path)
         stored_runs = winning_runs(store).withColumnRenamed("run_id", "stored_run")
         staged = staged.join(stored_runs, "cutoff_date", "left").where("stored_run IS NULL OR run_id >= stored_run").drop("stored_run")
@@ -89,12 +93,32 @@ def apply_runs(spark: SparkSession, scored: DataFrame, store_path: str, in_piece
             staged = staged.unionByName(same_run.join(staged, ["cutoff_date", "CustomerID"], "left_anti"))
         changed = _contents(staged).exceptAll(_contents(store)).select("cutoff_date")
         staged = scratch_table(staged.join(changed, "cutoff_date", "left_semi").select(*STORE_COLUMNS))
-    (staged.hint("rebalance", "cutoff_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("cutoff_date").parquet(store_path))
+    written = [r["cutoff_date"] for r in staged.select("cutoff_date").distinct().collect()]
+    if written:
+        version = next_version(spark, f"{store_path}/rows", "version=")
+        staged.hint("rebalance", "cutoff_date").write.partitionBy("cutoff_date").parquet(f"{store_path}/rows/version={version}")
+        _publish(spark, contents | dict.fromkeys(written, version), store_path)
+
+
+def _contents_list(spark: SparkSession, store_path: str) -> dict[dt.date, int]:
+    """The version that each cutoff is read from: one entry per cutoff."""
+    path = latest_complete(spark, f"{store_path}/contents")
+    return {r["cutoff_date"]: r["version"] for r in spark.read.parquet(path).collect()} if path else {}
+
+
+def _publish(spark: SparkSession, contents: dict[dt.date, int], store_path: str) -> None:
+    """Switch all readers that come later to ``contents``, at once."""
+    listed = spark.createDataFrame(sorted(contents.items()), "cutoff_date date, version long").coalesce(1)
+    listed.write.parquet(f"{store_path}/contents/{next_version(spark, f'{store_path}/contents'):08d}")
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*STORE_COLUMNS)
+    """The rows of every cutoff; filters on ``cutoff_date`` leave the other cutoffs unread."""
+    paths = [f"{store_path}/rows/version={version}/cutoff_date={cutoff}" for cutoff, version in _contents_list(spark, store_path).items()]
+    if not paths:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    rows = spark.read.schema(f"{STORE_SCHEMA}, version long").option("basePath", f"{store_path}/rows")
+    return rows.parquet(*paths).select(*STORE_COLUMNS)
 
 
 def latest_cutoff(store: DataFrame):

@@ -34,6 +34,16 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
 
+def next_version(spark: SparkSession, folder: str, prefix: str = "") -> int:
+    """A number above those of all versions in ``folder``, the unfinished ones included."""
+    return 1 + max((int(v.removeprefix(prefix).split("-")[0]) for v in _versions(spark, folder)), default=0)
+
+
+def latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The path of the highest version in ``folder`` that was written to the end."""
+    return next((f"{folder}/{v}" for v in reversed(_versions(spark, folder)) if exists(spark, f"{folder}/{v}/_SUCCESS")), None)
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, data_dir: str, signature: str = "table",
           partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` under ``name``, in place of whatever was stored there before, and return the stored table.
@@ -42,19 +52,15 @@ def store(spark: SparkSession, df: DataFrame, name: str, data_dir: str, signatur
     the stored table instead of recomputing ``df``.
     """
     folder = source_path(spark, data_dir, f"tables/{name}")
-    last = max((int(v.split("-")[0]) for v in _versions(spark, folder)), default=0)
-    path = f"{folder}/{last + 1:08d}-{signature}"
+    path = f"{folder}/{next_version(spark, folder):08d}-{signature}"
     df.write.partitionBy(*partition_by or []).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_stored(spark: SparkSession, name: str, data_dir: str, signature: str | None = None) -> DataFrame | None:
     """The stored table, or None if there is none or it has another ``signature``."""
-    folder = source_path(spark, data_dir, f"tables/{name}")
-    for version in reversed(_versions(spark, folder)):
-        if exists(spark, f"{folder}/{version}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{version}") if signature in (None, version.split("-")[1]) else None
-    return None
+    path = latest_complete(spark, source_path(spark, data_dir, f"tables/{name}"))
+    return spark.read.parquet(path) if path and signature in (None, path.rsplit("-", 1)[1]) else None
 
 
 def input_files(spark: SparkSession, paths: list[str]) -> dict[str, str]:

@@ -45,16 +45,40 @@ def test_rescoring_replaces_a_cutoff_and_pieces_add_up(spark, tmp_path):
     apply([(5, 1, 0.1), (5, 2, 0.2), (5, 3, 0.3)])
     apply([(5, 1, 0.9), (5, 2, 0.2)])
     assert rows() == {(5, 1, 0.9), (5, 2, 0.2)}
-    files = set(glob.glob(f"{path}/*/*.parquet"))
+    files = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
     apply([(5, 1, 0.9), (5, 2, 0.2)])
     apply([(4, 8, 0.8)])
-    assert set(glob.glob(f"{path}/*/*.parquet")) == files  # nothing to change, nothing written
+    assert set(glob.glob(f"{path}/**/*.parquet", recursive=True)) == files  # nothing to change, nothing written
     apply([(5, 2, 0.5), (5, 4, 0.4)], in_pieces=True)
     assert rows() == {(5, 1, 0.9), (5, 2, 0.5), (5, 4, 0.4)}
     apply([(6, 9, 0.9)], in_pieces=True)
     assert rows() == {(6, 9, 0.9)}
 
 
+def test_a_write_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    rows = lambda df: {(r.run_id, r.CustomerID, str(r.cutoff_date)) for r in df.collect()}
+    apply = lambda given, day: pred.apply_runs(spark, pred.score_customer_value(
+        scores(spark, given).withColumn("cutoff_date", F.lit(day).cast("date"))), path, in_pieces=True)
+    assert rows(pred.read_store(spark, path)) == set()
+    apply([(1, 1, 0.1), (1, 2, 0.2)], "2024-01-01")
+    apply([(1, 5, 0.5)], "2024-02-01")
+    held = pred.read_store(spark, path)
+    before = {(1, 1, "2024-01-01"), (1, 2, "2024-01-01"), (1, 5, "2024-02-01")}
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pred, "_publish", stopped)  # all rows are written, but the switch never comes
+        with pytest.raises(KeyboardInterrupt):
+            apply([(1, 3, 0.3)], "2024-01-01")
+    assert rows(pred.read_store(spark, path)) == before
+    apply([(1, 3, 0.3)], "2024-01-01")
+    assert rows(pred.read_store(spark, path)) == before | {(1, 3, "2024-01-01")}
+    assert rows(held) == before
+
+
 def test_infinite_scores_pass_through(spark):
     row = pred.score_customer_value(scores(spark, [(1, 1, float("inf")), (1, 2, float("nan"))])).orderBy("CustomerID").collect()
     assert row[0].churn_prob == float("inf") and row[1].churn_prob is None
