@@ -48,24 +48,23 @@ class CampaignParams:
     preview_rows: int = 20
 
     def validate(self) -> None:
-        """Raise ``ValueError`` for a campaign that cannot be planned."""
-        if not self.cost_per_customer > 0:
-            raise ValueError("cost_per_customer must be > 0")
-        if not self.budget >= 0:
-            raise ValueError("budget must be >= 0")
-        if not self.max_customers > 0:
-            raise ValueError("max_customers must be > 0")
-        if not 0.0 <= self.save_rate <= 1.0:
-            raise ValueError("save_rate must lie in [0, 1]")
+        """Raise ``ValueError``, naming the values at fault, for a campaign that cannot be planned."""
+        allowed = {"budget": self.budget >= 0, "cost_per_customer": self.cost_per_customer > 0,
+                   "max_customers": self.max_customers > 0, "save_rate": 0 <= self.save_rate <= 1}
+        faulty = {name: getattr(self, name) for name, right in allowed.items() if not right}
+        if faulty:
+            raise ValueError(f"a campaign cannot be planned with {faulty}")
 
     def target_count(self) -> int:
         """Number of customers the campaign can contact.
 
         ``min(capacity, budget // cost)``: the floor division is taken in
-        double precision, as Python does it, so ``1.0 // 0.1`` gives 9.
+        double precision, as Python does it, so ``1.0 // 0.1`` gives 9. An
+        infinite budget leaves the capacity as the only limit.
         """
         self.validate()
-        return max(0, min(int(self.max_customers), int(self.budget // self.cost_per_customer)))
+        affordable = self.budget // self.cost_per_customer
+        return int(affordable) if affordable < self.max_customers else int(self.max_customers)
 
 
 #: Loss weights compared by the weight sweep, each blended with ``1 - w``.

@@ -29,6 +29,10 @@ from pyspark.sql.window import Window
 from patronage.session import workspace
 
 
+#: Rows that one task may sort at the end of a top-k; also the longest list that Spark prunes before a window's shuffle.
+SHORT_LIST = 1000
+
+
 def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
     """Sort expressions for ``(column, ascending)`` pairs, NULLs last either way."""
     return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
@@ -115,7 +119,14 @@ def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def top_k(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, rank_col: str = "target_rank") -> DataFrame:
-    """The first ``k`` rows of a total order, numbered from 1 in ``rank_col``."""
+    """The first ``k`` rows of a total order, numbered from 1 in ``rank_col``.
+
+    For a short list every task keeps its own first ``k`` rows and only those
+    move; a longer one is numbered across sorted ranges.
+    """
+    if k <= SHORT_LIST:
+        keys = sort_columns(order)
+        return df.orderBy(*keys).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)).cast("long"))
     numbered, _ = running_total(df, order, out=rank_col)
     return numbered.where(F.col(rank_col) <= k)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
 from patronage.sources.store import read_stored, store
 
+log = logging.getLogger(__name__)
+
 INGEST_TABLE = "transactions"
 QUARANTINE_TABLE = "rejected_transactions"
 
@@ -28,9 +32,13 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One scan of the feed writes both: ``<ingest>/_table=fact`` holds the clean
     lines and ``<ingest>/_table=rejected`` beside it the dropped lines with
-    their reason.
+    their reason. The numbers of both are counted while writing, and logged.
     """
-    lines = store(spark, cleaning.sorted_lines(raw_lines(spark, data_dir)), INGEST_TABLE, data_dir, partition_by=["_table"])
+    counts = Observation("ingest")
+    sorted_lines = cleaning.sorted_lines(raw_lines(spark, data_dir)).observe(
+        counts, *[F.count_if(F.col("_table") == name).alias(name) for name in ("fact", "rejected")])
+    lines = store(spark, sorted_lines, INGEST_TABLE, data_dir, partition_by=["_table"])
+    log.info("kept %(fact)d lines of the feed, rejected %(rejected)d", counts.get)
     return lines.where("_table = 'fact'").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
+from patronage.plans import ingest
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
 
 
@@ -85,3 +86,9 @@ def test_cohort_retention_laws(spark):
         assert 0 < r["retention"] <= 1 and r["months_since"] >= 0
         if r["months_since"] == 0:
             assert r["active_customers"] == r["cohort_customers"]
+
+
+def test_ingest_logs_how_many_lines_it_kept(spark, sf0001, caplog):
+    with caplog.at_level("INFO", logger=ingest.__name__):
+        kept = ingest.ingest_transactions(spark, sf0001).count()
+    assert f"kept {kept} lines" in caplog.text and kept > 0

@@ -4,6 +4,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.config import CampaignParams
 from patronage.operators import ranking, targeting
@@ -101,3 +102,29 @@ def test_lists_of_any_length_follow_one_order(spark):
     for k in (0, 120, 700):
         best = ranking.top_k(df, [("s", False), ("CustomerID", True)], k).orderBy("target_rank").collect()
         assert [r["CustomerID"] for r in best] == expected[:k]
+
+
+def test_short_and_long_lists_are_the_same(spark, monkeypatch):
+    rows = [(i, float(i * 37 % 50) if i % 9 else None, float(i % 7), (i % 11) / 11, (i % 5) / 5) for i in range(300)]
+    snapshot = spark.createDataFrame(rows, "CustomerID long, expected_loss double, expected_clv double, loss_rank double, clv_rank double")
+    campaigns = [(1, 0.7, 0.3, 25), (2, 0.7, 0.3, 400), (3, 0.0, 1.0, 10), (4, 1.0, 0.0, 0)]
+    def lists():
+        top = ranking.top_k(snapshot, [("expected_loss", False), ("CustomerID", True)], 40).select("target_rank", "CustomerID").collect()
+        return sorted(top), sorted(targeting._campaign_lists(snapshot, campaigns, "plan_id").select("plan_id", "strategy", "CustomerID").collect())
+    short = lists()
+    monkeypatch.setattr(ranking, "SHORT_LIST", 5)
+    monkeypatch.setattr(targeting, "SHORT_LIST", 5)
+    assert lists() == short and len(short[1]) == 2 * (25 + 300 + 10)
+
+
+def test_short_lists_are_pruned_before_they_move(spark):
+    snapshot = spark.range(1000).select(F.col("id").alias("CustomerID"), *[F.rand(1).alias(c) for c in ("expected_loss", "expected_clv", "loss_rank", "clv_rank")])
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan(ranking.top_k(snapshot, [("expected_loss", False), ("CustomerID", True)], 500))
+    assert "WindowGroupLimit" in plan(targeting._campaign_lists(snapshot, [(1, 0.5, 0.5, 500)], "plan_id"))
+
+
+def test_a_budget_without_limit():
+    assert CampaignParams(budget=float("inf")).target_count() == CampaignParams(budget=1e300, cost_per_customer=1e-9).target_count() == 2000
+    with pytest.raises(ValueError, match="save_rate.*1.5"):
+        CampaignParams(save_rate=1.5).validate()
