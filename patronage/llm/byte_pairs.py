@@ -86,25 +86,34 @@ def character_offsets(ids: bytes, tokens: Sequence[bytes]) -> np.ndarray:
     return (begun[starts] - inside).astype("<u4") if len(pieces) else np.array([], "<u4")
 
 
-def encode_texts(documents: DataFrame, definition: str, offsets: bool = False) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian unsigned 32-bit) and, if asked for, the ``offsets`` of the ids' characters.
+def decoded_bytes(ids: bytes | None, tokens: Sequence[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
-    One row per row of ``documents``; a NULL text counts as empty and has no ids.
+
+def encode_texts(documents: DataFrame, definition: str, offsets: bool = False, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) with, if asked for, ``offsets`` and ``decoded``.
+
+    ``offsets`` are those of the ids' characters; ``decoded`` are the bytes read
+    back from the ids in the same step, to check them. One row per row of
+    ``documents``; a NULL text counts as empty and has no ids.
     """
-    names = ["doc_id", "ids"] + ["offsets"] * offsets
+    names = ["doc_id", "ids"] + ["offsets"] * offsets + ["decoded"] * decoded
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        tokens = token_bytes(definition) if offsets else []
+        tokens = token_bytes(definition) if offsets or decoded else []
         for batch in batches:
             ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
             if offsets:
                 columns.append(pa.array([character_offsets(i, tokens).tobytes() for i in ids], pa.binary()))
+            if decoded:
+                columns.append(pa.array([decoded_bytes(i, tokens) for i in ids], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encoded, "doc_id long, ids binary" + ", offsets binary" * offsets)
+        encoded, "doc_id long, ids binary" + ", offsets binary" * offsets + ", decoded binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
@@ -117,8 +126,7 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(definition)
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(i or b"", "<u4").tolist()))
-                     for i in batch.column("ids").to_pylist()]
+            texts = [decoded_bytes(i, tokens) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              [*batch.schema.names, "decoded"])
 
@@ -128,7 +136,7 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
 def round_trip(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Every document's number of ids, and the SHA-256 of its ids and of the text decoded from them."""
     definition = tokenizer_definition(read_ranks(ranks_file or vocabulary_file("byte_bpe_50k.tiktoken")))
-    return decode_ids(encode_texts(documents, definition), definition).select(
+    return encode_texts(documents, definition, decoded=True).select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

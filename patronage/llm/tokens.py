@@ -9,8 +9,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Distinct words remembered by a worker process, about 200 bytes each.
-REMEMBERED_WORDS = 1 << 20
+#: Distinct words in a generation of a worker's memory, about 200 bytes each. Two generations are kept.
+REMEMBERED_WORDS = 1 << 17
 
 #: Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 64
@@ -54,6 +54,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # words used again move on, so frequent ones are never lost
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
@@ -61,7 +62,7 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            self.earlier, self.words = self.words, {}
         pieces = [text.split(" ") for text in texts]
         heads = self._ids([p.pop(0) for p in pieces])
         found = [list(map(self.words.get, p)) for p in pieces]
@@ -79,6 +80,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of each word after a space; its closing punctuation is looked up apart."""
+        self.words.update({w: self.earlier[w] for w in words if w in self.earlier})
+        words = [w for w in words if w not in self.words]
         stems = [w.rstrip(CLOSING) for w in words]
         stems = [s if s and s[-1].isalnum() else w for s, w in zip(stems, words)]
         new = list({s for s in stems if s not in self.words})

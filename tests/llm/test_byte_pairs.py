@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import Row
 
 from patronage.llm import byte_pairs
+from patronage.llm import tokens as encoding
 from patronage.llm.tokens import WordEncoder, vocabulary_file
 
 TEXTS = ["", " ", "  a", "a  b ", " a\n b", "it's  'll we've", "<|endoftext|> x", "a \t\t b", "日本 語 x", "a\x85 b", "\x1c x",
@@ -53,3 +54,15 @@ def test_offsets_point_at_the_characters(tokens):
 
 def test_empty_table(spark):
     assert byte_pairs.round_trip(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_that_leave_the_memory_are_encoded_alike(monkeypatch):
+    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
+    encoder = encoding.WordEncoder(definition)
+    texts = [" ".join(f"word{i * k % 37}, again" for i in range(40)) for k in range(12)]
+    for _ in range(3):
+        for text in texts:
+            assert encoder.encode([text]) == encoder._ids([text])
+            assert len(encoder.words) <= 20 + 3 * 40 and len(encoder.earlier) <= 20 + 3 * 40
