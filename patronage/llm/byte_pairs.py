@@ -119,8 +119,10 @@ def encode_texts(documents: DataFrame, definition: str, offsets: bool = False, d
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for; other columns stay as they are.
 
+    A column ``decoded`` that is there already is replaced.
     Cast the bytes to a string to read them: ids cut inside a character decode to part of it.
     """
+    encoded = encoded.drop("decoded")
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

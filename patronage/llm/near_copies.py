@@ -194,8 +194,8 @@ def near_copies(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> Data
 
 def keep_one_of_each(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``documents`` without the rows that are near copies of a kept one, columns unchanged."""
-    dropped = near_copies(documents, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"] == F.col("dropped_id"), "left_anti")
+    dropped = near_copies(documents, percent).where("NOT kept").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,13 +119,14 @@ def plan_windows(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give every piece its ``sequence_id`` and its ``offset`` there; other columns stay as they are.
+    """Give every piece its ``sequence_id`` and its ``offset`` there, in place of columns of these names; others stay as they are.
 
     ``pieces`` has ``length`` between 1 and ``capacity``. Offsets in a sequence
     have no gaps from 0. The table of counts and the plan made from it are
     bounded by ``capacity``. Equal pieces are interchangeable; an empty input
     gives an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     stored = scratch_table(pieces.select(F.struct(*pieces.columns).alias("piece"),
                                          F.monotonically_increasing_id().alias("place")))
     length = F.col("piece.length")
