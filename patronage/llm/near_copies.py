@@ -12,7 +12,8 @@ In every round they are compared with a few pivots of the list, the most central
 documents, whose retained hashes are the most widely shared. Near copies of
 one original meet it in the first round and are one component from then on.
 Members of different components go on to the next round, with more pivots, until
-every two members of a list are connected or have been compared. The sketch of
+every two members of a list are connected or have been compared. Before that, members
+leave that have too many shingles of their own to be similar to any other. The sketch of
 a pair's union estimates its similarity, and the full sets decide.
 """
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.components import connected_components
@@ -63,22 +64,28 @@ def sketches(documents: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """The lists' members: ``value``, ``node``, its ``n_shingles`` and ``centrality``.
+    """The lists' members: ``value``, ``node``, its ``n_shingles``, ``centrality``, ``rest`` and ``found``.
 
     A promising pair has at least ``needed`` retained hashes in common. With all
     hashes in one order, the first common one has ``needed - 1`` others after it
     in both sketches, so the last ``needed - 1`` of a sketch need no lists. Rare
-    hashes come first in that order.
+    hashes come first in that order. ``rest`` counts the node's hashes from
+    ``value`` on: as many can be common if it is the first common one.
+    ``found`` bounds how many of all its shingles another member has.
     """
     retained = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     lists = retained.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    needed = F.greatest(F.ceil((percent / 100 - ESTIMATE_SLACK) * F.least("n_shingles", F.lit(SKETCH_SIZE))).cast("int"), F.lit(1))
+    estimated = F.greatest(F.ceil((percent / 100 - ESTIMATE_SLACK) * F.least("n_shingles", F.lit(SKETCH_SIZE))), F.lit(1))
+    whole = 100 * F.col("n_shingles") <= percent * SKETCH_SIZE  # the sketches of both are their full sets
+    needed = F.when(whole, F.ceil(percent * F.col("n_shingles") / 100)).otherwise(estimated).cast("int")
     widely = F.sum((1000 * F.log("members")).cast("long"))
     shared = retained.join(lists, "value").groupBy("node", "n_shingles").agg(
         widely.alias("centrality"), F.sort_array(F.collect_list(F.struct("members", "value"))).alias("shared"))
     rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - needed + 1, F.lit(0)))
-    return shared.select("node", "n_shingles", (F.shiftleft("centrality", 32) + F.pmod(F.hash("node"), F.lit(1 << 31))).alias("centrality"),
-                         F.explode(rarest["value"]).alias("value"))
+    central = F.shiftleft("centrality", 32) + F.pmod(F.hash("node"), F.lit(1 << 31))
+    return shared.select("node", "n_shingles", central.alias("centrality"), F.size("shared").alias("size"),
+                         F.posexplode(rarest["value"]).alias("position", "value")) \
+        .select("node", "n_shingles", "centrality", "value", (F.col("size") - F.col("position")).alias("rest"), F.col("n_shingles").alias("found"))
 
 
 def unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
@@ -95,7 +102,7 @@ def unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def list_pivots(live: DataFrame, most: int) -> DataFrame:
-    """``value`` and ``pivot`` (``node``, ``component``, ``n_shingles``): up to ``most`` for each list.
+    """``value`` and ``pivot`` (``node``, ``component`` and its bounds): up to ``most`` for each list.
 
     Two members of different components are never both in ``main``, so pivots
     are drawn from the others and the most central member. A list of up to
@@ -103,14 +110,34 @@ def list_pivots(live: DataFrame, most: int) -> DataFrame:
     """
     group = F.when(F.col("members") <= most, F.col("node")).otherwise(F.pmod(F.hash("node"), F.lit(most)).cast("long"))
     return live.where("component <> main OR node = central").groupBy("value", group.alias("group")) \
-        .agg(F.max_by(F.struct("node", "component", "n_shingles"), "centrality").alias("pivot")).select("value", "pivot")
+        .agg(F.max_by(F.struct("node", "component", "n_shingles", "rest", "found"), "centrality").alias("pivot")).select("value", "pivot")
+
+
+def enough_in_common(common: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether ``common`` shingles make sets of these sizes similar: they are ``percent`` percent of the union or more."""
+    return (100 + percent) * common >= percent * (size + other_size)
+
+
+def enough_retained(common: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether sets of these sizes may be similar if their sketches have at most ``common`` hashes in common.
+
+    The sketch of the larger set holds its share of the intersection, give or take the slack; small sets are their own sketches.
+    """
+    large = F.greatest(size, other_size)
+    expected = percent * (size + other_size) / ((100 + percent) * large)
+    return F.when(large <= SKETCH_SIZE, enough_in_common(common, size, other_size, percent)) \
+        .otherwise(common >= SKETCH_SIZE * (expected - ESTIMATE_SLACK))
 
 
 def candidate_pairs(live: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of a member and a pivot that are not connected and whose sizes allow a link."""
-    sizes = [F.col("n_shingles"), F.col("pivot.n_shingles")]
+    """Distinct pairs (``a`` < ``b``) of a member and a pivot that are not connected and may be linked.
+
+    A pair that this list rules out may still meet in the list of its first common hash.
+    """
+    sizes = F.col("n_shingles"), F.col("pivot.n_shingles")
     met = live.join(pivots, "value").where(F.col("component") != F.col("pivot.component")) \
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        .where(enough_in_common(F.least("found", "pivot.found"), *sizes, percent)) \
+        .where(enough_retained(F.least("rest", "pivot.rest"), *sizes, percent))
     return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
@@ -124,6 +151,38 @@ def promising(pairs: DataFrame, nodes: DataFrame, percent: int, size: int = SKET
     return sketched.where(both >= (percent / 100 - ESTIMATE_SLACK) * F.size("union")).select("a", "b")
 
 
+def texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the documents that stand for ``nodes``."""
+    involved = scratch_table(nodes.distinct())
+    if involved.count() <= BROADCAST_IDS:
+        involved = F.broadcast(involved)
+    return scratch_table(documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(involved, "node", "left_semi"))
+
+
+def still_possible(live: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """``live`` with ``found`` brought up to date, without members that cannot be linked with any other of their list.
+
+    Links that are still to be found join two live nodes, so a shingle that only one of these has is in no intersection.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            for part in runs_up_to(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist(), BYTES_AT_ONCE):
+                sets = shingle_sets(batch.column("text")[part].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(rows[part], [len(s) for s in sets])), pa.array(np.concatenate(sets).view("i8"))], ["row", "shingle"])
+
+    texts = texts_of(live.select("node"), documents).withColumn("row", F.xxhash64("node", "text"))  # ids may be repeated
+    own = texts.select("row", "text").mapInArrow(shingled, "row long, shingle long") \
+        .groupBy("shingle").agg(F.min("row").alias("row"), F.max("row").alias("last")).where("row = last") \
+        .groupBy("row").agg(F.count(F.lit(1)).alias("own"))
+    least = texts.select("node", "row").join(own, "row", "left").groupBy("node").agg(F.min(F.coalesce("own", F.lit(0))).alias("own"))
+    smallest = live.groupBy("value").agg(F.min("n_shingles").alias("smallest"))
+    return live.join(least, "node").join(smallest, "value").withColumn("found", F.col("n_shingles") - F.col("own")) \
+        .where(enough_in_common(F.col("found"), F.col("n_shingles"), F.col("smallest"), percent)).select(*live.columns)
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` percent of their union.
 
@@ -140,10 +199,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
                     keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    involved = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    if involved.count() <= BROADCAST_IDS:
-        involved = F.broadcast(involved)
-    texts = scratch_table(documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(involved, "node", "left_semi"))
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), documents)
     sides = [texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(similar, "a long, b long")
 
@@ -156,6 +212,8 @@ def linked_components(nodes: DataFrame, documents: DataFrame, percent: int) -> D
     most = PIVOTS
     while True:
         live = scratch_table(unsettled(entries, components))
+        if most > PIVOTS and not live.isEmpty():
+            live = scratch_table(unsettled(still_possible(live, documents, percent).select(*entries.columns), components))
         if live.isEmpty():
             return components
         pivots = scratch_table(list_pivots(live, most))
