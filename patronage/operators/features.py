@@ -44,8 +44,9 @@ LABEL_COLUMNS = ["revenue_pred_window", "churn_label"]
 PANEL_COLUMNS = KEY + FEATURE_COLUMNS + LABEL_COLUMNS
 
 
-def daily_activity(fact: DataFrame, grid: CutoffGrid | None = None, params: WindowParams = WindowParams()) -> DataFrame:
-    """Clean lines aggregated to (CustomerID, InvoiceNo, day); lines without a date are left out.
+def daily_activity(fact: DataFrame, grid: CutoffGrid | None = None, params: WindowParams = WindowParams(),
+                   also_by: tuple[str, ...] = ()) -> DataFrame:
+    """Clean lines aggregated to (CustomerID, InvoiceNo, day) and ``also_by``; lines without a date are left out.
 
     With a grid, only lines inside some cutoff's windows are read: the bound
     is a filter on the raw timestamp, so it reaches the Parquet scan.
@@ -57,7 +58,7 @@ def daily_activity(fact: DataFrame, grid: CutoffGrid | None = None, params: Wind
         lines = lines.where((F.col("InvoiceDate") >= F.lit(start).cast("timestamp_ntz"))
                             & (F.col("InvoiceDate") < F.lit(end).cast("timestamp_ntz")))
     return (
-        lines.groupBy("CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
+        lines.groupBy(*also_by, "CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("gross_revenue").alias("gross"),
@@ -196,12 +197,16 @@ def label_columns(future_lines: Column, future_net: Column) -> dict[str, Column]
 
 
 def build_panel(fact: DataFrame, grid: CutoffGrid, params: WindowParams = WindowParams()) -> DataFrame:
-    """Features and labels of every customer at every cutoff of ``grid``, stacked.
+    """Features and labels of every customer at every cutoff of ``grid``, stacked."""
+    return panel_of(staged_daily_activity(fact, grid, params), grid, params)
+
+
+def panel_of(daily: DataFrame, grid: CutoffGrid, params: WindowParams = WindowParams()) -> DataFrame:
+    """The panel of ``grid`` from staged daily activity.
 
     A customer has a row at a cutoff only with a clean line in its observation
     window; the label is a left join, so customers without future lines stay.
     """
-    daily = staged_daily_activity(fact, grid, params)
     features = snapshot_features(daily, grid, params)
     future = future_activity(daily, grid, params)
     joined = features.join(future, ["cutoff_index", "cutoff_date", "CustomerID"], "left")

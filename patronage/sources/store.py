@@ -28,20 +28,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the versions in ``folder``, oldest first, whether written to the end or not."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what is in ``folder``; of its versions, that is oldest first, unfinished ones included."""
     fs, path = file_system(spark, folder)
     return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
 
 def next_version(spark: SparkSession, folder: str, prefix: str = "") -> int:
     """A number above those of all versions in ``folder``, the unfinished ones included."""
-    return 1 + max((int(v.removeprefix(prefix).split("-")[0]) for v in _versions(spark, folder)), default=0)
+    return 1 + max((int(v.removeprefix(prefix).split("-")[0]) for v in names_in(spark, folder)), default=0)
 
 
-def latest_complete(spark: SparkSession, folder: str) -> str | None:
-    """The path of the highest version in ``folder`` that was written to the end."""
-    return next((f"{folder}/{v}" for v in reversed(_versions(spark, folder)) if exists(spark, f"{folder}/{v}/_SUCCESS")), None)
+def latest_complete(spark: SparkSession, folder: str, ending: str = "") -> str | None:
+    """The path of the highest version in ``folder`` that was written to the end and whose name has this ``ending``."""
+    return next((f"{folder}/{v}" for v in reversed(names_in(spark, folder))
+                 if v.endswith(ending) and exists(spark, f"{folder}/{v}/_SUCCESS")), None)
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, data_dir: str, signature: str = "table",
