@@ -15,12 +15,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from patronage.llm.tokens import vocabulary_file, word_encoder
+from patronage.llm.tokens import CHARACTERS_AT_ONCE, runs_up_to, vocabulary_file, word_encoder
 
 #: Contractions, words, numbers and other runs, each with one space before it, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,13 +105,15 @@ def encode_texts(documents: DataFrame, definition: str, offsets: bool = False, d
         encoder = word_encoder(definition)
         tokens = token_bytes(definition) if offsets or decoded else []
         for batch in batches:
-            ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary())]
-            if offsets:
-                columns.append(pa.array([character_offsets(i, tokens).tobytes() for i in ids], pa.binary()))
-            if decoded:
-                columns.append(pa.array([decoded_bytes(i, tokens) for i in ids], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+            for part in runs_up_to(sizes, CHARACTERS_AT_ONCE):  # a batch of long texts is large, and so are its ids
+                ids = encoder.encode([t or "" for t in batch.column("text")[part].to_pylist()])
+                columns = [batch.column("doc_id")[part], pa.array(ids, pa.binary())]
+                if offsets:
+                    columns.append(pa.array([character_offsets(i, tokens).tobytes() for i in ids], pa.binary()))
+                if decoded:
+                    columns.append(pa.array([decoded_bytes(i, tokens) for i in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encoded, "doc_id long, ids binary" + ", offsets binary" * offsets + ", decoded binary" * decoded)
