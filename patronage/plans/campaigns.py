@@ -172,7 +172,7 @@ def stream_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     from patronage.streaming.jobs import progress_folder, start_prediction_store
     pattern = "score_snapshots*.parquet"
     base = progress_folder(spark, "prediction_store", data_dir, pattern)
-    start_prediction_store(spark, data_dir, f"{base}/store", f"{base}/checkpoint", file_pattern=pattern).awaitTermination()
+    start_prediction_store(spark, f"{data_dir}/{pattern}", f"{base}/store", f"{base}/checkpoint", file_pattern="*").awaitTermination()
     return pred.read_store(spark, f"{base}/store")
 
 

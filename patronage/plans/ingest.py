@@ -137,5 +137,5 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     from patronage.streaming.jobs import progress_folder, start_feed_ingest
     pattern = "invoice_lines*.parquet"
     base = progress_folder(spark, "feed_ingest", data_dir, pattern)
-    start_feed_ingest(spark, data_dir, f"{base}/fact", f"{base}/checkpoint", file_pattern=pattern).awaitTermination()
+    start_feed_ingest(spark, f"{data_dir}/{pattern}", f"{base}/fact", f"{base}/checkpoint", file_pattern="*").awaitTermination()
     return spark.read.parquet(f"{base}/fact").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")

@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 from fnmatch import fnmatch
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from patronage.operators import cleaning
 from patronage.operators import predictions as pred
 from patronage.session import source_path
 from patronage.sources.invoices import INVOICE_LINE_SCHEMA
-from patronage.sources.store import input_files, read_stored, store
+from patronage.sources.store import input_files, names_in, read_stored, store
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -38,14 +37,15 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def progress_folder(spark: SparkSession, job: str, data_dir: str, file_pattern: str) -> str:
-    """Where ``job`` keeps its output and checkpoint for the files of ``data_dir``.
+    """Where ``job`` keeps its output and checkpoint for the tables of ``data_dir`` named by ``file_pattern``.
 
-    A checkpoint remembers which files were read, not what was in them. As long
-    as files are only added, the job resumes; once a file it may have read is
-    changed or gone, it starts over in a new folder.
+    A table is one file or a folder of files. A checkpoint remembers which files
+    were read, not what was in them. As long as files are only added, the job
+    resumes; once a file it may have read is changed or gone, it starts over in
+    a new folder.
     """
     name = f"{job}_inputs"
-    now = {path: mark for path, mark in input_files(spark, [data_dir]).items() if fnmatch(basename(path), file_pattern)}
+    now = input_files(spark, [f"{data_dir}/{table}" for table in names_in(spark, data_dir) if fnmatch(table, file_pattern)])
     before = read_stored(spark, name, data_dir)
     rows = before.collect() if before is not None else []
     start = max((r["start"] for r in rows), default=1)
@@ -58,7 +58,7 @@ def progress_folder(spark: SparkSession, job: str, data_dir: str, file_pattern:
 def start_feed_ingest(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
                       file_pattern: str = "*.parquet") -> StreamingQuery:
-    """Clean invoice-line files arriving in the folder ``source`` and append them to ``fact_path``."""
+    """Clean invoice-line files arriving in ``source``, a folder or a pattern of paths, and append them to ``fact_path``."""
     reader = spark.readStream.schema(INVOICE_LINE_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,7 +72,7 @@ def start_feed_ingest(spark: SparkSession, source: str, fact_path: str, checkpoi
 def start_prediction_store(spark: SparkSession, source: str, store_path: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True,
                            file_pattern: str = "*.parquet") -> StreamingQuery:
-    """Merge scoring rows arriving in the folder ``source`` into the prediction store, batch by batch."""
+    """Merge scoring rows arriving in ``source``, a folder or a pattern of paths, into the prediction store, batch by batch."""
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -8,6 +8,7 @@ import pytest
 
 from patronage.operators import cleaning
 from patronage.operators import predictions as pred
+from patronage.plans import campaigns, ingest
 from patronage.sources.invoices import read_invoice_lines
 from patronage.streaming import jobs
 
@@ -70,3 +71,15 @@ def test_store_replay_changes_nothing(spark, sf0001, scratch):
     oldest = snaps.agg({"run_id": "min"}).first()[0]
     pred.apply_runs(spark, snaps.where(f"run_id = {oldest}"), path)
     assert _rows(pred.read_store(spark, path), pred.STORE_COLUMNS) == before
+
+
+def test_tables_stored_as_folders_are_streamed(spark, sf0001, scratch):
+    for name in ("invoice_lines", "score_snapshots"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/tables/{name}.parquet")
+    lines = cleaning.clean_transactions(read_invoice_lines(spark, f"{sf0001}/invoice_lines.parquet"))
+    for _ in range(2):  # the second run finds nothing new
+        assert _rows(ingest.stream_ingest_transactions(spark, f"{scratch}/tables"), lines.columns) == _rows(lines, lines.columns)
+    snaps = spark.read.parquet(f"{sf0001}/score_snapshots.parquet")
+    pred.apply_runs(spark, pred.score_customer_value(snaps), f"{scratch}/expected")
+    assert _rows(campaigns.stream_prediction_store(spark, f"{scratch}/tables"), pred.STORE_COLUMNS) \
+        == _rows(pred.read_store(spark, f"{scratch}/expected"), pred.STORE_COLUMNS)
