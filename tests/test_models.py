@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from patronage.config import BoostingParams
@@ -80,6 +81,19 @@ def test_logistic_reaches_the_unique_optimum(planted):
     assert lr.intercept == pytest.approx(b, abs=1e-5)
 
 
+def test_models_score_after_the_session_observed_a_metric(spark, planted):
+    _, train, test = planted
+    medians, means, scales = _prepared(planted)
+    counted = Observation()
+    spark.range(5).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 5}
+    model = models.fit_logistic(train, prep.MODEL_FEATURES, "churn_label", medians, means, scales)
+    assert len(models.score(model, test, "lr", "churn_prob", ["CustomerID"]).collect()) == test.count()
+    tiny = BoostingParams(max_iter=2, max_depth=2, step_size=0.3)
+    calibrated = models.fit_calibrated(train, prep.MODEL_FEATURES, "churn_label", tiny, folds=2)
+    assert len(calibrated.transform(test, ["CustomerID"]).collect()) == test.count()
+
+
 def test_boosted_ranks_held_out_rows(planted):
     _, train, test = planted
     model = models.fit_boosted_classifier(train, prep.MODEL_FEATURES, "churn_label", SMALL_TREES)
