@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
+from patronage.session import settings
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
 from patronage.sources.store import read_stored, store
 
@@ -37,7 +38,9 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = Observation("ingest")
     sorted_lines = cleaning.sorted_lines(raw_lines(spark, data_dir)).observe(
         counts, *[F.count_if(F.col("_table") == name).alias(name) for name in ("fact", "rejected")])
-    lines = store(spark, sorted_lines, INGEST_TABLE, data_dir, partition_by=["_table"])
+    # with a file open for either destination, a task writes its lines as they come and need not sort them first
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 2}):
+        lines = store(spark, sorted_lines, INGEST_TABLE, data_dir, partition_by=["_table"])
     log.info("kept %(fact)d lines of the feed, rejected %(rejected)d", counts.get)
     return lines.where("_table = 'fact'").select(*RAW_COLUMNS, *cleaning.REVENUE_COLUMNS, "is_cancelled")
 

@@ -5,11 +5,30 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_SETTINGS_LOCK = threading.RLock()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Run the jobs started inside with these settings of the session, one such block at a time; then restore the old ones."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in values}
+        try:
+            for name, value in values.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def workspace(spark: SparkSession) -> str:
     """Shared folder for stored tables, models and checkpoints.

@@ -92,3 +92,12 @@ def test_ingest_logs_how_many_lines_it_kept(spark, sf0001, caplog):
     with caplog.at_level("INFO", logger=ingest.__name__):
         kept = ingest.ingest_transactions(spark, sf0001).count()
     assert f"kept {kept} lines" in caplog.text and kept > 0
+
+
+def test_ingest_writes_both_tables_without_sorting_the_lines(spark, sf0001, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+    store = ingest.store
+    monkeypatch.setattr(ingest, "store", lambda *given, **how: seen.append(spark.conf.get(name)) or store(*given, **how))
+    ingest.ingest_transactions(spark, sf0001)
+    assert seen == ["2"] and spark.conf.get(name) == before
