@@ -10,19 +10,31 @@ from pyspark.sql import functions as F
 from patronage.operators import cleaning
 from patronage.session import settings
 from patronage.sources.invoices import RAW_COLUMNS, read_invoice_lines
-from patronage.sources.store import read_stored, store
+from patronage.sources.scratch import scratch_table
+from patronage.sources.store import read_stored, store, stored_bytes
 
 log = logging.getLogger(__name__)
 
 INGEST_TABLE = "transactions"
 QUARANTINE_TABLE = "rejected_transactions"
 
+#: Stored bytes of the feed that one task groups by whole lines. Nearly every line is a group of its own, which takes
+#: some twenty times as much memory.
+GROUPED_BYTES = 16 << 20
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice-line feed of ``data_dir`` read with its declared schema."""
     return read_invoice_lines(spark, f"{data_dir}/invoice_lines.parquet")
 
 
+def _grouping_lines(spark: SparkSession, data_dir: str):
+    """Settings under which a task groups a fixed share of the feed, however large the feed is."""
+    shares = -(-stored_bytes(spark, f"{data_dir}/invoice_lines.parquet") // GROUPED_BYTES)
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": GROUPED_BYTES,
+                            "spark.sql.shuffle.partitions": max(shares, int(spark.conf.get("spark.sql.shuffle.partitions")))})
+
+
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines of the feed, computed lazily (not stored)."""
     return cleaning.clean_transactions(raw_lines(spark, data_dir))
@@ -78,7 +90,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.duplicate_lines(raw_lines(spark, data_dir))
+    with _grouping_lines(spark, data_dir):
+        return scratch_table(cleaning.duplicate_lines(raw_lines(spark, data_dir)))
 
 
 def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the file ``path``, or of all files in the folder."""
+    fs, hadoop_path = file_system(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what is in ``folder``; of its versions, that is oldest first, unfinished ones included."""
     fs, path = file_system(spark, folder)

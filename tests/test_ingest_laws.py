@@ -101,3 +101,13 @@ def test_ingest_writes_both_tables_without_sorting_the_lines(spark, sf0001, monk
     monkeypatch.setattr(ingest, "store", lambda *given, **how: seen.append(spark.conf.get(name)) or store(*given, **how))
     ingest.ingest_transactions(spark, sf0001)
     assert seen == ["2"] and spark.conf.get(name) == before
+
+
+def test_a_larger_feed_is_grouped_by_more_tasks(spark, sf0001, monkeypatch):
+    name, seen = "spark.sql.shuffle.partitions", []
+    before, group = spark.conf.get(name), cleaning.duplicate_lines
+    monkeypatch.setattr(cleaning, "duplicate_lines", lambda lines: seen.append(int(spark.conf.get(name))) or group(lines))
+    whole = _multiset(ingest.duplicate_lines(spark, sf0001), cleaning.LINE_COLUMNS + ["copies"])
+    monkeypatch.setattr(ingest, "GROUPED_BYTES", 2000)
+    assert _multiset(ingest.duplicate_lines(spark, sf0001), cleaning.LINE_COLUMNS + ["copies"]) == whole
+    assert seen[0] == int(before) < seen[1] and spark.conf.get(name) == before
