@@ -32,7 +32,8 @@ def test_every_delivered_line_is_in_the_merged_table_once(spark, sf001):
     assert {tuple(r)[:8]: r.feed_copies + r.workbook_copies for r in rows} == counted and len(rows) == len(counted)
 
 
-def test_customers_without_labels_are_scored(spark, sf0001):
+def test_customers_without_labels_are_scored(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(training, "MODEL_STORE_TABLE", "predictions_with_current_customers")  # other tests count the rows of theirs
     trained = training.train_and_score(spark, sf0001)
     store = source_path(spark, sf0001, training.MODEL_STORE_TABLE)
     scores = training.score_current_customers(spark, sf0001)
