@@ -21,19 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from patronage.llm.tokens import CHARACTERS_AT_ONCE, runs_up_to, vocabulary_file, word_encoder
+from patronage.llm.tokens import CHARACTERS_AT_ONCE, byte_characters, runs_up_to, vocabulary_file, word_encoder
 
 #: Contractions, words, numbers and other runs, each with one space before it, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte value."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = iter(range(0x100, 0x200))
-    return [chr(b if b in shown else next(hidden)) for b in range(256)]
-
-
 def read_ranks(path: str) -> list[bytes]:
     """The bytes of every id, from lines of base64 text and rank."""
     with open(path, "rb") as file:

@@ -1,6 +1,7 @@
 """Ids against the tiktoken library, exact round trips and character offsets."""
 
 import hashlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -66,3 +67,20 @@ def test_words_that_leave_the_memory_are_encoded_alike(monkeypatch):
         for text in texts:
             assert encoder.encode([text]) == encoder._ids([text])
             assert len(encoder.words) <= 20 + 3 * 40 and len(encoder.earlier) <= 20 + 3 * 40
+
+
+def test_words_are_encoded_once_whatever_follows_them():
+    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    words = [f"{a}{b}ing" for a in "bcdfgh" for b in "aeiou"]
+    text = " ".join(f"{a}.\n{b}" for a in words for b in words)  # every word closes a line before every other
+    assert encoder.encode([text]) == encoder._ids([text])
+    assert len(encoder.words) <= 2 * len(words) + 2
+
+
+def test_places_to_cut_do_not_change_ids(tokens):
+    """Short texts made up for the test, of characters whose neighbours matter to the split pattern."""
+    encoder = WordEncoder(byte_pairs.tokenizer_definition(tokens))
+    parts = ["a", "é", "中", "1", "²", " ", "\n", "\xa0", "　", "\x85", "\x1c", "'s", "'", ".", "🙂"]
+    texts = ["".join(p) for n in (1, 2, 3, 4) for p in product(parts, repeat=n)]
+    assert encoder.encode(texts) == encoder._ids(texts)
