@@ -86,18 +86,20 @@ def _fan_out(daily: DataFrame, grid: CutoffGrid, low_offset: int, high_offset: i
 
     ``x`` is the day's offset from the first cutoff. Observation windows use
     ``(-obs - 1, -1]`` and prediction windows ``(gap - 1, gap + pred - 1]``.
+    If ``daily`` has a column ``cutoffs``, an array of dates, a row is paired with those only.
     """
     step = grid.step_days
     x = F.datediff(F.col("day"), F.lit(grid.first_cutoff))
     low = F.greatest(F.floor((x - F.lit(high_offset) - F.lit(1)) / F.lit(step)) + F.lit(1), F.lit(0))
     high = F.least(F.floor((x - F.lit(low_offset) - F.lit(1)) / F.lit(step)), F.lit(grid.count - 1))
-    return (
+    paired = (
         daily.withColumns({"_lo": low.cast("int"), "_hi": high.cast("int")})
         .where(F.col("_lo") <= F.col("_hi"))
         .withColumn("cutoff_index", F.explode(F.sequence("_lo", "_hi")))
         .drop("_lo", "_hi")
         .withColumn("cutoff_date", F.date_add(F.lit(grid.first_cutoff), F.col("cutoff_index") * F.lit(step)))
     )
+    return paired.where(F.array_contains("cutoffs", F.col("cutoff_date"))).drop("cutoffs") if "cutoffs" in daily.columns else paired
 
 
 def observation_days(daily: DataFrame, grid: CutoffGrid, params: WindowParams = WindowParams()) -> DataFrame:

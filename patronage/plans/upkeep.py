@@ -1,9 +1,11 @@
 """Upkeep of the customer panel as invoice lines are delivered, month by month.
 
-A cutoff's rows are written once for every delivery that touches it and never
-changed. A small table of contents per delivery says which version of every
-cutoff is current, and is written last, so a stopped run leaves the panel of
-the last delivery that was applied whole. The next run goes on from there.
+A delivery writes all rows of cutoffs that are new on the grid. Of the others it
+writes the rows of customers with a delivered line in one of the cutoff's windows,
+as no other row changes. What was written before stays, and a row's newest version
+counts. A small table of contents per delivery lists the versions that make up every
+cutoff, and is written last, so a stopped run leaves the panel of the last delivery
+that was applied whole. The next run goes on from there.
 """
 
 from __future__ import annotations
@@ -40,48 +42,72 @@ def _rows_folder(spark: SparkSession, data_dir: str) -> str:
     return source_path(spark, data_dir, "panel_rows")
 
 
-def panel_contents(spark: SparkSession, data_dir: str, state: str = "") -> dict[dt.date, int] | None:
-    """The version of every cutoff after the delivery with this ``state``, or after the last one; None if not applied."""
+def panel_contents(spark: SparkSession, data_dir: str, state: str = "") -> dict[dt.date, tuple[int, ...]] | None:
+    """The versions that make up every cutoff after the delivery with this ``state``, or after the last one; None if not applied."""
     path = latest_complete(spark, source_path(spark, data_dir, f"tables/{CONTENTS_TABLE}"), state)
-    return {r["cutoff_date"]: r["version"] for r in spark.read.parquet(path).collect()} if path else None
+    if path is None:
+        return None
+    contents = {}
+    for row in spark.read.parquet(path).orderBy("cutoff_date", "version").collect():
+        contents[row["cutoff_date"]] = contents.get(row["cutoff_date"], ()) + (row["version"],)
+    return contents
 
 
 def refreshed_panel(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The panel as the last delivery left it, or as the one with this ``state`` did."""
     folder = _rows_folder(spark, data_dir)
-    paths = [f"{folder}/version={version}/cutoff_date={cutoff}" for cutoff, version in (panel_contents(spark, data_dir, state) or {}).items()]
+    contents = panel_contents(spark, data_dir, state) or {}
+    paths = [f"{folder}/version={version}/cutoff_date={cutoff}" for cutoff, versions in contents.items() for version in versions]
     if not paths:
         return spark.createDataFrame([], PANEL_SCHEMA)
-    return spark.read.schema(f"{PANEL_SCHEMA}, version long").option("basePath", folder).parquet(*paths).select(*feat.PANEL_COLUMNS)
+    written = spark.read.schema(f"{PANEL_SCHEMA}, version long").option("basePath", folder).parquet(*paths)
+    values = [c for c in feat.PANEL_COLUMNS if c not in feat.KEY]
+    return written.groupBy(*feat.KEY).agg(F.max_by(F.struct(*values), "version").alias("newest")).select(*feat.KEY, "newest.*")
 
 
-def _publish(spark: SparkSession, data_dir: str, contents: dict[dt.date, int], state: str) -> None:
-    listed = spark.createDataFrame(sorted(contents.items()), "cutoff_date date, version long").coalesce(1)
-    store(spark, listed, CONTENTS_TABLE, data_dir, state)
+def _publish(spark: SparkSession, data_dir: str, contents: dict[dt.date, tuple[int, ...]], state: str) -> None:
+    rows = [(cutoff, version) for cutoff, versions in sorted(contents.items()) for version in versions]
+    store(spark, spark.createDataFrame(rows, "cutoff_date date, version long").coalesce(1), CONTENTS_TABLE, data_dir, state)
+
+
+def _with_changed_cutoffs(delivered: DataFrame, delivery: dlv.Delivery, grid: win.CutoffGrid, cutoffs: set[dt.date],
+                          params: WindowParams) -> DataFrame:
+    """``delivered`` with ``cutoffs``, those of ``cutoffs`` at which the delivery changes or adds the customer's row."""
+    new, staying = sorted(cutoffs - delivery.before), cutoffs & delivery.before
+    every = F.array(*map(F.lit, new)).cast("array<date>")
+    if not staying:
+        return delivered.withColumn("cutoffs", every)
+    days = delivered.where(F.col("delivery_month") == F.lit(delivery.month)).select("CustomerID", "day").distinct()
+    reached = [window(days, grid, params).select("CustomerID", "cutoff_date") for window in (feat.observation_days, feat.prediction_days)]
+    # stored first: its size is known then, and a small table is sent to the lines instead of moving them
+    revised = scratch_table(reached[0].union(reached[1]).where(F.col("cutoff_date").isin(*staying))
+                            .groupBy("CustomerID").agg(F.collect_set("cutoff_date").alias("revised")))
+    joined = delivered.join(revised, "CustomerID", "left" if new else "inner")
+    return joined.withColumn("cutoffs", F.concat(every, F.coalesce("revised", F.array().cast("array<date>")))).drop("revised")
 
 
 def _rebuild(spark: SparkSession, data_dir: str, activity: DataFrame, delivery: dlv.Delivery, cutoffs: set[dt.date],
-             version: int, params: WindowParams) -> dict[dt.date, int]:
-    """Write a ``version`` of the rows of ``cutoffs`` from the lines delivered so far; returns it for those that have any."""
+             version: int, params: WindowParams) -> set[dt.date]:
+    """Write as ``version`` the rows of ``cutoffs`` that the delivery changes or adds; returns the cutoffs that have any."""
     if not cutoffs:
-        return {}
+        return set()
     first, last = min(cutoffs), max(cutoffs)
     grid = win.CutoffGrid(first, (last - first).days // params.step_days + 1, params.step_days)
     delivered = activity.where((F.col("delivery_month") <= F.lit(delivery.month))
                                & (F.col("day") >= F.lit(first - dt.timedelta(days=params.observation_days)))
                                & (F.col("day") < F.lit(last + dt.timedelta(days=params.horizon_days))))
-    panel = feat.panel_of(delivered, grid, params).where(F.col("cutoff_date").isin(*cutoffs))
+    panel = feat.panel_of(_with_changed_cutoffs(delivered, delivery, grid, cutoffs, params), grid, params)
     folder = _rows_folder(spark, data_dir)
     panel.hint("rebalance", "cutoff_date").write.partitionBy("cutoff_date").parquet(f"{folder}/version={version}")
     written = [n.removeprefix("cutoff_date=") for n in names_in(spark, f"{folder}/version={version}") if n.startswith("cutoff_date=")]
-    return {dt.date.fromisoformat(cutoff): version for cutoff in written}
+    return {dt.date.fromisoformat(cutoff) for cutoff in written}
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, params: WindowParams = WindowParams()) -> DataFrame:
     """Apply the deliveries that the stored panel lacks, and return how each delivery so far changed it.
 
     A delivery is all lines ingested in one calendar month. Only cutoffs with a
-    delivered line in one of their windows are rebuilt, and those that are new on
+    delivered line in one of their windows get new rows, and those that are new on
     the grid. If lines of an applied month were added or changed since, the panel
     goes back to the month before and takes the deliveries from there again.
     One row per ``delivery_month`` and ``cutoff_date`` that it changed.
@@ -108,8 +134,9 @@ def refresh_panel(spark: SparkSession, data_dir: str, params: WindowParams = Win
     with ThreadPoolExecutor(REBUILDS_AT_ONCE) as pool:
         rebuilt = pool.map(lambda i, d: _rebuild(spark, data_dir, activity, d, changed[d.month] & d.after, version + i, params),
                            range(len(pending)), pending)
-        for delivery, written in zip(pending, rebuilt):
-            contents = {c: v for c, v in contents.items() if c in delivery.after} | written
+        for number, (delivery, written) in enumerate(zip(pending, rebuilt), version):
+            contents = {c: v for c, v in contents.items() if c in delivery.after}
+            contents |= {c: contents.get(c, ()) + (number,) for c in written}
             _publish(spark, data_dir, contents, delivery.state)
     if known and read_stored(spark, CONTENTS_TABLE, data_dir, known[-1].state) is None:  # lines were taken back
         _publish(spark, data_dir, contents, known[-1].state)

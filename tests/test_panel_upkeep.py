@@ -103,3 +103,15 @@ def test_without_a_cutoff_the_panel_is_empty(spark, tmp_path, rows):
 
 def test_changes_of_the_feed_equal_the_statement(spark, sf0001):
     assert_same(upkeep.refresh_panel(spark, sf0001), duckdb_result(sf0001, statements.load("refresh_panel")))
+
+
+def test_a_delivery_writes_only_the_rows_it_changes(spark, tmp_path):
+    """All customers buy early and one again, months later: cutoffs that were there before get that one's rows only."""
+    start, late = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 6, 3)
+    rows = [line(start + dt.timedelta(days=d), start + dt.timedelta(days=d), c) for c in range(1, 9) for d in range(0, 120, 10)]
+    data = write(spark, tmp_path, [*rows, line(start + dt.timedelta(days=41), late, 5)])
+    upkeep.refresh_panel(spark, data, PARAMS).collect()
+    versions = spark.read.parquet(upkeep._rows_folder(spark, data))
+    last = versions.where(F.col("version") == versions.agg(F.max("version")).first()[0])
+    assert {r.CustomerID for r in last.select("CustomerID").collect()} == {5}
+    assert upkeep.refreshed_panel(spark, data).select("CustomerID").distinct().count() == 8
