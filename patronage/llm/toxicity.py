@@ -42,7 +42,8 @@ TOXIC_FROM = 0.3
 #: Labelled documents that the scores are learned from, about; where there are more, a fixed random part of them.
 LABELLED_DOCUMENTS = 500_000
 
-CHARACTERS_AT_ONCE = 1_000_000
+#: Text that is worked on at a time, which bounds a task's memory; a longer text is taken alone.
+CHARACTERS_AT_ONCE = 250_000
 
 _PLANE = [chr(i) for i in range(0x10000)]
 _LETTER = np.array([c.isalnum() for c in _PLANE])
@@ -70,19 +71,28 @@ def stems(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[a:b], places[first[a:b]] - starts[i]
 
 
+def text_parts(texts: pa.Array) -> Iterator[slice]:
+    """Slices of a batch's texts that are small enough to be worked on at once."""
+    return runs_up_to(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), CHARACTERS_AT_ONCE)
+
+
+def add_stems(total: np.ndarray, texts: pa.Array, toxic: pa.Array) -> None:
+    """Add the stems of ``texts`` to ``total``: those of all texts, of the toxic and of the clean ones."""
+    marks = toxic.fill_null(2).to_numpy()
+    for part in text_parts(texts):
+        for mark, (found, _) in zip(marks[part].tolist(), stems([t or "" for t in texts[part].to_pylist()])):
+            np.add.at(total[0], found, 1)
+            if mark < 2:
+                np.add.at(total[2 - mark], found, 1)
+
+
 def count_stems(labelled: DataFrame) -> np.ndarray:
     """How often each stem occurs in all texts, in the toxic and in the clean ones (``toxic`` is 1, 0 or NULL)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((3, 1 << STEM_BITS), dtype="int64")
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [s for s, _ in stems(texts)]
-            toxic = np.repeat(batch.column("toxic").fill_null(2).to_numpy(), [len(s) for s in found])
-            every = np.concatenate([*found, np.zeros(0, "int64")])
-            for row, chosen in enumerate((every, every[toxic == 1], every[toxic == 0])):
-                at, n = np.unique(chosen, return_counts=True)
-                total[row, at] += n
+            add_stems(total, batch.column("text"), batch.column("toxic"))
         used = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, *total[:, used])], ["stem", "seen", "toxic", "clean"])
 
@@ -153,11 +163,16 @@ def find_passages(documents: DataFrame, model: ToxicityModel, own_label: bool =
                            T.StructField("passages", T._parse_datatype_string(PASSAGES))])
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
+    def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(pc.struct_field(batch.column("row"), "text")):
+                yield batch.slice(part.start, part.stop - part.start)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, shift = shared.value
         totals = counts.sum(axis=1)
         scores = log_odds(counts, totals) + shift
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in pc.struct_field(batch.column("row"), "text").to_pylist()]
             labels = batch.column("toxic").to_pylist() if own_label else None
             sizes, passages = [], []

@@ -1,8 +1,10 @@
 """Toxic passages: segments against a search of all ranges, and held-out accuracy on a corpus made for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def test_every_character_of_a_word_is_in_a_stem():
     assert list(toxicity.stems(["hello"]))[0][0][0] == found[0][0][0]
 
 
+def test_counting_takes_no_more_memory_for_a_larger_batch():
+    total = np.zeros((3, 1 << toxicity.STEM_BITS), dtype="int64")
+    texts, toxic = pa.array(["some words and " * 60] * 5000 + [None]), pa.array([1, 0, None, 0, None] * 1000 + [1])
+    tracemalloc.start()
+    toxicity.add_stems(total, texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total.sum(axis=1).tolist() == [5000 * 180, 1000 * 180, 2000 * 180]
+    assert peak < 40_000_000
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Invented words; the toxic half of the texts holds a passage with words of its own."""
