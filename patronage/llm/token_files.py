@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,31 +162,25 @@ def write_token_files(encoded: DataFrame, path: str, vocabulary: int) -> None:
     spark = encoded.sparkSession
     lengths = code_lengths(count_ids(encoded, vocabulary))
     codes = canonical_codes(lengths)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = np.unique(np.array(encoded.agg(F.percentile_approx("doc_id", shares or [1.0])).first()[0] or [], dtype="int64"))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             streams = batch.column("ids").to_pylist()
             sizes = np.array([len(s) // 4 for s in streams], dtype="int64")
+            places = np.searchsorted(cuts, batch.column("doc_id").fill_null(-(1 << 63)).to_numpy()).astype("i4")
             for part in runs_up_to(sizes.tolist(), IDS_AT_ONCE):
                 packed = pack_bits(np.frombuffer(b"".join(streams[part]), "<u4"), sizes[part], codes, lengths)
                 bits, checkpoints = zip(*packed)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[part], pa.array(sizes[part]), pa.array(bits, pa.binary()),
-                     pa.array(checkpoints, pa.binary())], ["doc_id", "n_tokens", "bits", "checkpoints"])
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / parts for i in range(1, parts)]
-    cuts = encoded.agg(F.percentile_approx("doc_id", shares or [1.0])).first()[0] or []
-    part = np.unique(np.array(cuts, dtype="int64"))
-
-    @F.pandas_udf("int")
-    def part_of(doc_id: pd.Series) -> pd.Series:
-        return pd.Series(np.where(doc_id.isna(), 0, np.searchsorted(part, doc_id.fillna(0).astype("int64"))))
+                     pa.array(checkpoints, pa.binary()), pa.array(places[part])], ["doc_id", "n_tokens", "bits", "checkpoints", "part"])
 
     before = Window.partitionBy("part").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
-    encoded.mapInArrow(coded, "doc_id long, n_tokens long, bits binary, checkpoints binary") \
-        .withColumn("part", part_of("doc_id")) \
+    encoded.mapInArrow(coded, "doc_id long, n_tokens long, bits binary, checkpoints binary, part int") \
         .withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))) \
         .write.partitionBy("part").parquet(f"{path}/ids")
 

@@ -65,6 +65,13 @@ def test_files_hold_every_document_in_order(spark):
         start += row.n_tokens
 
 
+def test_large_ids_keep_their_order_beside_a_missing_one(spark):
+    ids = [None, *((1 << 60) + 7 * i % 41 for i in range(41))]
+    documents = spark.createDataFrame([(i, "word") for i in ids], "doc_id long, text string")
+    got = token_files.stored_ids(documents).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, *sorted(ids[1:])]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_empty_tables(spark, rows):
     got = token_files.stored_ids(spark.createDataFrame(rows, "doc_id long, text string")).collect()
